@@ -81,16 +81,24 @@ def rental_actor_facts(current: DataFrame, inventory: DataFrame, film: DataFrame
 
 
 def customer_film_rentals(current: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
-    """customer_id, film_id, rentals, latest_rental_date per customer and
-    known film (null film_id for unknown copies and films).
-
-    This is the log pre-aggregated before any fan-out over genres or cast:
-    every per-genre and per-actor count is a sum over these rows, so the
-    large join with the bridge tables sees one row per customer and film
-    instead of one per rental.
+    """customer_id, copy_film_id, film_id, rentals, earliest_rental_date,
+    latest_rental_date, returned per customer and film of the copy.
+
+    ``copy_film_id`` is the film the copy names in ``inventory`` (null for an
+    unknown copy); ``film_id`` is the same id when the film is in ``film``
+    and null otherwise.  This is the log pre-aggregated before any fan-out
+    over genres or cast: every per-genre and per-actor count is a sum over
+    these rows, so the joins with the bridge tables see one row per customer
+    and film instead of one per rental.
     """
-    known = copy_labels(inventory, film.select("film_id"))
-    return (label_rentals(current, known, ["customer_id", "film_id", "rental_date"])
-            .groupBy("customer_id", "film_id")
+    known = film.select(F.col("film_id").alias("known_film_id"))
+    labels = (inventory.select("inventory_id", F.col("film_id").alias("copy_film_id"))
+              .join(known, F.col("copy_film_id") == F.col("known_film_id"), "left")
+              .withColumnRenamed("known_film_id", "film_id"))
+    return (label_rentals(current, labels, ["customer_id", "copy_film_id", "film_id",
+                                             "rental_date", "return_date"])
+            .groupBy("customer_id", "copy_film_id", "film_id")
             .agg(F.count(F.lit(1)).alias("rentals"),
-                 F.max("rental_date").alias("latest_rental_date")))
+                 F.min("rental_date").alias("earliest_rental_date"),
+                 F.max("rental_date").alias("latest_rental_date"),
+                 F.count("return_date").alias("returned")))

@@ -125,7 +125,7 @@ class Campaign:
 
     @cached_property
     def customer_films(self) -> DataFrame:
-        """customer_id, film_id, rentals, latest_rental_date."""
+        """customer_id, copy_film_id, film_id, rentals and rental dates."""
         t = self.tables
         return self._stage("customer_films", lambda: customer_film_rentals(
             self.rental_current, t.inventory, t.film))
@@ -570,3 +570,22 @@ def title_case_actor_names(spark: SparkSession, data_dir: str) -> DataFrame:
     actor = RentalTables(spark, data_dir).actor
     return (actor.withColumn("first_name", title_case("first_name"))
             .withColumn("last_name", title_case("last_name")))
+
+
+def publish_top_genres(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the top genres as a table; a repeated run replaces it, so the
+    table read back holds each row exactly once."""
+    from cinerank.session import fresh_dir
+    from cinerank.sources.store import publish
+
+    top = _campaign(spark, data_dir).top_genres
+    path = target or fresh_dir(spark, "cinerank", "top_genres")
+    publish(top, path)
+    return publish(top, path)
+
+
+def preview_top_genres(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
+    """The first n top-genre rows by customer, then rank: a quick look."""
+    from cinerank.operators.ranking import preview
+
+    return preview(_campaign(spark, data_dir).top_genres, n, ["customer_id", "genre_rank"])

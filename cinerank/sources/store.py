@@ -117,3 +117,38 @@ class StageStore:
         df.write.mode("overwrite").parquet(path)
         self.built.append(name)
         return self.spark.read.schema(df.schema).parquet(path)
+
+
+class VersionedTable:
+    """A stored table replaced by whole versions, for upserts on plain Parquet.
+
+    Each state is written to ``root/v=<n>``; the file ``root/_latest`` names
+    the committed one and is written only after the new version's files
+    committed.  A reader therefore always sees a complete state, and a write
+    interrupted half way leaves the previous state in force.  Writing a given
+    version number again replaces it, which makes a replayed streaming batch
+    (same batch id, same input) idempotent.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def latest_version(self) -> int | None:
+        text = read_text(self.spark, f"{self.root}/_latest")
+        return int(text.strip()) if text else None
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        v = self.latest_version() if version is None else version
+        if v is None:
+            return None
+        return self.spark.read.parquet(f"{self.root}/v={v}")
+
+    def commit(self, df: DataFrame, version: int | None = None) -> DataFrame:
+        if version is None:
+            latest = self.latest_version()
+            version = 0 if latest is None else latest + 1
+        path = f"{self.root}/v={version}"
+        df.write.mode("overwrite").parquet(path)
+        write_text(self.spark, f"{self.root}/_latest", str(version))
+        return self.spark.read.schema(df.schema).parquet(path)
