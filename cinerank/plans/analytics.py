@@ -282,3 +282,15 @@ def top_genres_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return (top_k_dense(counts, ["customer_id", "quarter"],
                         [F.col("total_rent").desc(), F.col("movie_genre").desc()], 1, "_r")
             .select("customer_id", "quarter", "movie_genre", "total_rent"))
+
+
+def customer_rental_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and longest pause between a customer's rentals, in days."""
+    from cinerank.operators.sequence import sorted_gaps
+
+    gaps = sorted_gaps(_campaign(spark, data_dir).rental_current, "customer_id", "rental_date")
+    day = F.lit(float(_DAY_US))
+    return (gaps.where(F.col("n") >= 2)
+            .select("customer_id", F.col("n").cast("bigint").alias("rentals_dated"),
+                    ((F.col("last_us") - F.col("first_us")) / day / (F.col("n") - 1)).alias("mean_gap_days"),
+                    (F.col("max_gap_us") / day).alias("max_gap_days")))

@@ -216,3 +216,17 @@ SELECT f.film_id, f.title,
   (SELECT count(*) FROM inventory i WHERE i.film_id = f.film_id) AS copies,
   (SELECT count(DISTINCT store_id) FROM inventory i WHERE i.film_id = f.film_id) AS stores
 FROM film f"""
+
+CUSTOMER_RENTAL_GAPS = _with(CURRENT_CTE, """,
+d AS (SELECT customer_id, epoch_us(rental_date) AS t FROM cur_c WHERE rental_date IS NOT NULL),
+g AS (SELECT customer_id, t, t - lag(t) OVER (PARTITION BY customer_id ORDER BY t) AS gap FROM d)
+SELECT customer_id, count(*) AS rentals_dated,
+  (max(t) - min(t)) / 86400000000.0 / (count(*) - 1) AS mean_gap_days,
+  max(gap) / 86400000000.0 AS max_gap_days
+FROM g GROUP BY customer_id HAVING count(*) >= 2""")
+
+COSTAR_PAIRS = """
+WITH e AS (SELECT DISTINCT fa.actor_id, fa.film_id FROM film_actor fa JOIN film f ON f.film_id = fa.film_id)
+SELECT a.actor_id AS actor_a, b.actor_id AS actor_b, count(*) AS shared_films
+FROM e a JOIN e b ON a.film_id = b.film_id AND a.actor_id < b.actor_id GROUP BY 1, 2"""
+

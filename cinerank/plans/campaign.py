@@ -589,3 +589,59 @@ def preview_top_genres(spark: SparkSession, data_dir: str, n: int = 4) -> DataFr
     from cinerank.operators.ranking import preview
 
     return preview(_campaign(spark, data_dir).top_genres, n, ["customer_id", "genre_rank"])
+
+
+# The moment the campaign is rebuilt for when no other is given.
+DEFAULT_AS_OF = "2024-07-01 00:00:00"
+
+
+def rentals_as_of(rental: DataFrame, as_of) -> DataFrame:
+    """Current rentals as the log stood at ``as_of``: only rows written by
+    then count, and rentals not yet started (or undated) are dropped."""
+    from cinerank.operators.current import latest_versions
+
+    t = F.lit(as_of).cast("timestamp_ntz")
+    current = latest_versions(rental.where(F.col("last_update") <= t), "rental_id", "last_update")
+    return current.where(F.col("customer_id").isNotNull() & F.col("rental_date").isNotNull()
+                         & (F.col("rental_date") < t))
+
+
+def campaign_as_of(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The campaign table as it would have been built at ``as_of``; the
+    catalogue tables are used as they are now."""
+    tables = RentalTables(spark, data_dir)
+    return Campaign(tables, CampaignOptions(),
+                    current=rentals_as_of(tables.rental, as_of)).campaign_output
+
+
+REASONS = ("single_genre", "null_first_genre", "no_genre_suggestion", "no_actor_suggestion")
+
+
+def eligibility(c: Campaign) -> DataFrame:
+    """customer_id, in_campaign, reasons: why each customer with a current
+    rental does or does not reach the campaign table."""
+    genres = c.top_genres.groupBy("customer_id").agg(
+        F.max((F.col("genre_rank") == 2).cast("int")).alias("_has_second"),
+        F.max(((F.col("genre_rank") == 1) & F.col("movie_genre").isNull()).cast("int"))
+        .alias("_null_first"))
+    offered = c.genre_recommendations.select("customer_id").distinct().withColumn("_genre_recs", F.lit(1))
+    actor = c.actor_recommendations.select("customer_id").distinct().withColumn("_actor_recs", F.lit(1))
+    mailed = c.campaign_output.select("customer_id").distinct().withColumn("_mailed", F.lit(True))
+    base = (c.rental_current.select("customer_id").distinct()
+            .join(genres, "customer_id", "left").join(offered, "customer_id", "left")
+            .join(actor, "customer_id", "left").join(mailed, "customer_id", "left"))
+    checks = [
+        ("single_genre", F.coalesce("_has_second", F.lit(0)) == 0),
+        ("null_first_genre", F.coalesce("_null_first", F.lit(0)) == 1),
+        ("no_genre_suggestion", F.col("_genre_recs").isNull()),
+        ("no_actor_suggestion", F.col("_actor_recs").isNull()),
+    ]
+    reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]),
+                       lambda x: x.isNotNull())
+    return base.select("customer_id", F.coalesce("_mailed", F.lit(False)).alias("in_campaign"),
+                       reasons.alias("reasons"))
+
+
+def campaign_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every customer: whether they reach the campaign table, and why not."""
+    return eligibility(_campaign(spark, data_dir))

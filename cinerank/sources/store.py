@@ -28,6 +28,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a table whose write committed."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
@@ -144,6 +149,20 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(f"{self.root}/v={v}")
 
+    def versions(self) -> list[int]:
+        """Committed version numbers, ascending."""
+        out = []
+        for name in list_names(self.spark, self.root):
+            if name.startswith("v=") and is_complete(self.spark, f"{self.root}/{name}"):
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def read_before(self, version: int) -> DataFrame | None:
+        """The latest committed state older than ``version``: the input of
+        a batch that writes ``version``, the same on a replay."""
+        older = [v for v in self.versions() if v < version]
+        return self.read(older[-1]) if older else None
+
     def commit(self, df: DataFrame, version: int | None = None) -> DataFrame:
         if version is None:
             latest = self.latest_version()
