@@ -230,3 +230,46 @@ WITH e AS (SELECT DISTINCT fa.actor_id, fa.film_id FROM film_actor fa JOIN film
 SELECT a.actor_id AS actor_a, b.actor_id AS actor_b, count(*) AS shared_films
 FROM e a JOIN e b ON a.film_id = b.film_id AND a.actor_id < b.actor_id GROUP BY 1, 2"""
 
+
+_RENTAL_EDGES = CURRENT_CTE + """,
+edges AS (SELECT DISTINCT r.customer_id, i.film_id FROM cur_c r
+          JOIN inventory i ON r.inventory_id = i.inventory_id JOIN film f ON f.film_id = i.film_id)"""
+
+FILM_CO_RENTALS = _with(_RENTAL_EDGES, """,
+pairs AS (SELECT a.film_id, b.film_id AS other_film_id, count(*) AS together
+          FROM edges a JOIN edges b ON a.customer_id = b.customer_id AND a.film_id <> b.film_id
+          GROUP BY 1, 2 HAVING count(*) >= 2)
+SELECT film_id, other_film_id, together, position FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY film_id ORDER BY together DESC, other_film_id)
+                 AS BIGINT) AS position FROM pairs) WHERE position <= 5""")
+
+_CAST_GRAPH = """
+e AS (SELECT DISTINCT fa.actor_id, fa.film_id FROM film_actor fa JOIN film f ON f.film_id = fa.film_id),
+adj AS (SELECT DISTINCT a.actor_id AS a, b.actor_id AS b FROM e a JOIN e b ON a.film_id = b.film_id)"""
+
+COSTAR_COMPONENTS = "WITH RECURSIVE " + _CAST_GRAPH.strip() + """,
+reach(a, b) AS (SELECT a, b FROM adj UNION SELECT r.a, j.b FROM reach r JOIN adj j ON r.b = j.a),
+comp AS (SELECT a AS actor_id, min(b) AS component_id FROM reach GROUP BY a)
+SELECT actor_id, component_id,
+  count(*) OVER (PARTITION BY component_id) AS component_size FROM comp"""
+
+ACTOR_SEPARATION = "WITH RECURSIVE " + _CAST_GRAPH.strip() + """,
+bfs(actor_id, hops) AS (
+  SELECT min(actor_id), 0 FROM e
+  UNION
+  SELECT j.b, s.hops + 1 FROM bfs s JOIN adj j ON j.a = s.actor_id
+  WHERE s.hops < (SELECT count(DISTINCT actor_id) FROM e))
+SELECT actor_id, CAST(min(hops) AS BIGINT) AS hops FROM bfs GROUP BY actor_id"""
+
+STREAMING_LOG_QUALITY = """
+SELECT date_trunc('hour', last_update) AS hour, count(*) AS rows,
+  count(*) - count(DISTINCT (rental_id, last_update)) AS repeats,
+  count(*) FILTER (WHERE coalesce(return_date, rental_date) IS NOT NULL
+    AND epoch_us(last_update) - epoch_us(coalesce(return_date, rental_date)) > 24 * 3600000000) AS late
+FROM rental GROUP BY 1"""
+
+HEAVY_HITTER_FILMS = _with(CURRENT_CTE, """,
+counts AS (SELECT i.film_id, count(*) AS n FROM cur_c r JOIN inventory i ON r.inventory_id = i.inventory_id
+           WHERE i.film_id IS NOT NULL GROUP BY 1)
+SELECT film_id, n AS count_est, n / (SELECT count(*) FROM cur_c) AS share_est FROM counts
+WHERE n >= 0.001 * (SELECT count(*) FROM cur_c)""")
