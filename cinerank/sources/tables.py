@@ -110,15 +110,32 @@ def check_columns(actual: T.StructType, name: str,
                 f"expected {want.simpleString()}")
 
 
+# Footer checks already passed, keyed by path and the file status seen then,
+# so a job reading a table the session checked before skips the footer read.
+_CHECKED: set[tuple] = set()
+
+
+def _status(spark: SparkSession, path: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    st = fs.getFileStatus(p)
+    return (path, st.getLen(), st.getModificationTime(), st.isDirectory())
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str,
                required: tuple[str, ...] | None = None) -> DataFrame:
     """Read one table with its declared schema after checking its columns.
 
-    The footer check reads only file metadata.  Columns that are declared but
-    missing from the file read as nulls; required ones are checked first.
+    The check reads only file metadata, once per file version and session.
+    Columns that are declared but missing from the file read as nulls;
+    required ones are checked first.
     """
     path = table_path(data_dir, name)
-    check_columns(spark.read.parquet(path).schema, name, required)
+    key = (_status(spark, path), name, required, id(spark))
+    if key not in _CHECKED:
+        check_columns(spark.read.parquet(path).schema, name, required)
+        _CHECKED.add(key)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
