@@ -22,8 +22,10 @@ def film_genres(film: DataFrame, film_category: DataFrame, category: DataFrame)
     gets a row with a null genre; a film in two genres gets two rows.
     """
     fc = film_category.select(F.col("film_id").alias("fc_film_id"), "category_id")
-    cat = F.broadcast(category.select(F.col("category_id").alias("cat_id"),
-                                      F.col("name").alias("movie_genre")))
+    # The genre lookup is small, but its size comes from the data: the
+    # planner broadcasts it when its measured size is under the threshold.
+    cat = category.select(F.col("category_id").alias("cat_id"),
+                          F.col("name").alias("movie_genre"))
     return (film.select("film_id", "title")
             .join(fc, F.col("film_id") == F.col("fc_film_id"), "left")
             .join(cat, F.col("category_id") == F.col("cat_id"), "left")

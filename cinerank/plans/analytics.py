@@ -119,7 +119,7 @@ def top_actor_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
                 .join(genres, "film_id").join(_known_cast(t), "film_id")
                 .groupBy("movie_genre", "actor_id").agg(F.sum("rentals").cast("bigint").alias("rentals")))
     best = per_pair.groupBy("movie_genre").agg(F.max("rentals").alias("rentals"))
-    return (per_pair.join(F.broadcast(best), ["movie_genre", "rentals"])  # one row per genre
+    return (per_pair.join(best, ["movie_genre", "rentals"])
             .join(t.actor.select("actor_id", "first_name", "last_name"), "actor_id")
             .select("movie_genre", "actor_id", "first_name", "last_name", "rentals"))
 
@@ -255,7 +255,7 @@ def genre_affinity_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = shop.withColumn("_all", F.sum("_g").over(Window.partitionBy(F.lit(0))))
     own = counts.withColumn("_c", F.sum("total_rent").over(Window.partitionBy("customer_id")))
     lift = (F.col("total_rent") / F.col("_c")) / (F.col("_g") / F.col("_all"))
-    return (own.join(F.broadcast(shop), "movie_genre")
+    return (own.join(shop, "movie_genre")
             .select("customer_id", "movie_genre", "total_rent", lift.alias("lift")))
 
 

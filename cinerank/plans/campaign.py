@@ -235,13 +235,12 @@ class Campaign:
         percentile; a genre nobody favours gives one all-null row."""
         def build():
             pct = self.top_genre_percentile
-            avg = F.broadcast(self.genre_average)  # one row per genre
-            matched = (pct.join(avg, "movie_genre")
+            matched = (pct.join(self.genre_average, "movie_genre")
                        .select("customer_id", "movie_genre", "total_rent",
                                (F.col("total_rent") - F.col("avg_rent")).alias("average_comparison"),
                                "percentile"))
             favoured = pct.select("movie_genre").distinct()
-            nobody = (self.genre_average.join(F.broadcast(favoured), "movie_genre", "left_anti")
+            nobody = (self.genre_average.join(favoured, "movie_genre", "left_anti")
                       .select(*[F.lit(None).cast(t).alias(c) for c, t in [
                           ("customer_id", "bigint"), ("movie_genre", "string"),
                           ("total_rent", "bigint"), ("average_comparison", "bigint"),

@@ -121,7 +121,7 @@ def reference_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def film_snapshot(film: DataFrame, film_category: DataFrame, category: DataFrame,
                   film_actor: DataFrame, inventory: DataFrame) -> DataFrame:
     """One row per film: sorted genres, sorted cast ids, copies and stores."""
-    genres = (film_category.join(F.broadcast(category.select("category_id", "name")), "category_id")
+    genres = (film_category.join(category.select("category_id", "name"), "category_id")
               .groupBy("film_id").agg(F.array_sort(F.collect_set("name")).alias("genres")))
     cast = film_actor.groupBy("film_id").agg(F.array_sort(F.collect_set("actor_id")).alias("cast_ids"))
     stock = inventory.groupBy("film_id").agg(F.count(F.lit(1)).alias("copies"),
