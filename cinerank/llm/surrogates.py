@@ -69,7 +69,8 @@ def entities(text: str | None) -> Iterator[tuple[int, int, str, str]]:
     """``(start, end, kind, value)`` of every value to replace, in order.
 
     ``value`` is the form that all spellings of one entity share: digits without
-    separators, addresses in lower case.  A name gives a value per part.
+    separators, addresses in lower case, names without capitals inside.  A name gives
+    a value per part.
     """
     if not text or not _HINT.search(text):
         return
@@ -79,8 +80,8 @@ def entities(text: str | None) -> Iterator[tuple[int, int, str, str]]:
         if kind == "name":
             gender = "f" if m["title"] in TITLES["f"] else "m"
             if m["first"]:
-                yield m.start("first"), m.end("first") - 1, f"first-{gender}", m["first"][:-1]
-            yield m.start("last"), m.end("last"), f"last-{gender}", m["last"]
+                yield m.start("first"), m.end("first") - 1, f"first-{gender}", m["first"][:-1].capitalize()
+            yield m.start("last"), m.end("last"), f"last-{gender}", m["last"].capitalize()
             continue
         if kind == "secret":
             start = m.end("lead")
@@ -154,12 +155,16 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
             syllables, last = SYLLABLES[script], ending[script, gender]
             parts = [syllables[next(numbers) % len(syllables)] for _ in range(2 + attempt // 4)]
             name = "".join(parts) + last[next(numbers) % len(last)].lower()
-        return name.upper() if value.isupper() and len(value) > 1 else name.capitalize()
+        return name.capitalize()
     return _alike(value, numbers)
 
 
-def dressed(new: str, old: str) -> str:
-    """The digits of ``new`` in the separators of ``old``."""
+def dressed(new: str, kind: str, old: str) -> str:
+    """``new`` as ``old`` was written: the separators of a number, the capitals of a name."""
+    if kind.startswith(("first", "last")):
+        return new.upper() if old.isupper() else new
+    if kind not in ("card", "ssn", "phone"):
+        return new
     digits = iter(new)
     return "".join(next(digits) if c.isdigit() else c for c in old)
 
@@ -169,7 +174,7 @@ def rewrite(text: str | None, key: bytes, attempts: dict[tuple[str, str], int])
     out, at, count = [], 0, 0
     for start, end, kind, value in entities(text):
         new = surrogate(key, kind, value, attempts.get((kind, value), 0))
-        out += [text[at:start], dressed(new, text[start:end]) if kind in ("card", "ssn", "phone") else new]
+        out += [text[at:start], dressed(new, kind, text[start:end])]
         at, count = end, count + 1
     return ("".join(out) + text[at:], count) if count else (text, 0)
 
