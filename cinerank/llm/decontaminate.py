@@ -11,12 +11,12 @@ so the documents are read in place and never shuffled.
 
 from __future__ import annotations
 
+import string
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,11 +26,12 @@ from cinerank.llm.work import documents, small_side, stored
 SEED_WORDS, BLOCK_WORDS = 3, 1_000_000
 #: Least share of an item's best alignment score, and least score, of a copy.
 LEAST_SHARE, LEAST_SCORE = 0.5, 6
-WORD = regex.compile(r"\w+")
+#: ASCII punctuation separates words as white space does.
+_SPACES = bytes(32 if chr(b) in string.punctuation else b for b in range(256))
 
 
-def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+def words_of(text: str | None) -> list[bytes]:
+    return (text or "").lower().encode("utf-8", "surrogatepass").translate(_SPACES).split()
 
 
 def alignment(left: np.ndarray, right: np.ndarray) -> tuple[int, int]:
@@ -55,7 +56,7 @@ class Items:
     """A block of test items, ready to be looked up."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.ids: dict[str, int] = {}
+        self.ids: dict[bytes, int] = {}
         self.words: dict[int, np.ndarray] = {}
         self.runs: dict[tuple[int, ...], int] = {}
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
@@ -63,9 +64,28 @@ class Items:
             known = [self.ids.setdefault(w, len(self.ids)) for w in words_of(text)]
             if not known:
                 continue
-            self.words[item] = np.array(known, np.int32)
+            self.words[item] = np.array(known, np.int64)
             for at, run in enumerate(self._runs(known)):
                 self.places[self.runs.setdefault(run, len(self.runs))].append((item, at))
+        self.index()
+
+    def index(self) -> None:
+        """Sorted codes of the runs by their length, for :meth:`hits`."""
+        self.codes: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for size in {len(run) for run in self.runs}:
+            runs = {self._code(run): number for run, number in self.runs.items() if len(run) == size}
+            keys = np.array(sorted(runs), np.int64)
+            self.codes[size] = keys, np.array([runs[k] for k in keys.tolist()], np.int64)
+
+    def _code(self, run):
+        """One number for a run of word numbers, or for an array of each.
+
+        A block has at most a few ``BLOCK_WORDS`` words, whose cube is below 2**63.
+        """
+        code = run[0]
+        for word in run[1:]:
+            code = code * len(self.ids) + word
+        return code
 
     @staticmethod
     def _runs(known: list[int]) -> Iterator[tuple[int, ...]]:
@@ -83,25 +103,23 @@ class Items:
         for run, places in self.places.items():
             places[:] = [p for p in places if seen.get(run, 0) <= most[p[0]]]
         self.runs = {key: run for key, run in self.runs.items() if self.places[run]}
+        self.index()
 
     def hits(self, text: str | None) -> tuple[np.ndarray, list[tuple[int, int]]]:
         """The words of a text by number (-1: in no item) and where it holds
         which run."""
-        get = self.ids.get
-        found = np.array([get(w, -1) for w in words_of(text)], np.int32)
+        found = np.array([self.ids.get(w, -1) for w in words_of(text)], np.int64)
         out = []
-        sizes = {len(run) for run in self.runs}
-        known = found >= 0
-        for size in sizes:
-            if len(found) < size:
+        for size, (keys, numbers) in self.codes.items():
+            count = len(found) - size + 1
+            if count < 1:
                 continue
-            whole = known[:len(found) - size + 1].copy()
-            for k in range(1, size):
-                whole &= known[k:len(found) - size + 1 + k]
-            for at in np.flatnonzero(whole).tolist():
-                run = self.runs.get(tuple(found[at:at + size].tolist()))
-                if run is not None:
-                    out.append((at, run))
+            run = [found[k:k + count] for k in range(size)]
+            at = np.flatnonzero(np.minimum.reduce(run) >= 0)
+            code = self._code([part[at] for part in run])
+            place = np.minimum(np.searchsorted(keys, code), len(keys) - 1)
+            same = keys[place] == code
+            out += zip(at[same].tolist(), numbers[place[same]].tolist())
         return found, out
 
     def matches(self, text: str | None) -> Iterator[tuple[int, int, int, int]]:
