@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Separator characters of the title case: the code points 0-47, 58-64,
@@ -20,6 +20,12 @@ SEPARATOR_CLASS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E"
 _TOKEN = rf"([^{SEPARATOR_CLASS}]+|[{SEPARATOR_CLASS}])"
 
 
+def _capital(letter: Column) -> Column:
+    """The upper case of one letter, unless that is longer than one (as for ß)."""
+    upper = F.upper(letter)
+    return F.when(F.length(upper) > 1, letter).otherwise(upper)
+
+
 def title_case(col: Column | str) -> Column:
     """Lower-case the text, then upper-case its first character and every
     character that follows a separator.
@@ -34,7 +40,7 @@ def title_case(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     tokens = F.regexp_extract_all(F.lower(c), F.lit(_TOKEN), 1)
     capitalised = F.transform(
-        tokens, lambda t: F.concat(F.upper(F.substring(t, 1, 1)), F.substring(t, 2, 1 << 30)))
+        tokens, lambda t: F.concat(_capital(F.substring(t, 1, 1)), F.substring(t, 2, 1 << 30)))
     return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(
         F.array_join(capitalised, ""))
 
@@ -71,3 +77,14 @@ def render(template: str, slots: dict[str, Column]) -> Column:
     if pos < len(template):
         parts.append(F.lit(template[pos:]))
     return F.concat(*parts) if parts else F.lit("")
+
+
+def register_title(spark: SparkSession) -> None:
+    """Make :func:`title_case` callable as ``title(text)`` in the session's SQL.
+
+    The function is plain SQL, so it runs inside the JVM like the column form.
+    """
+    first = "substring(t, 1, 1)"
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION title(words STRING) RETURNS STRING
+        RETURN array_join(transform(regexp_extract_all(lower(words), r'{_TOKEN}', 1), t -> concat(
+            if(length(upper({first})) > 1, {first}, upper({first})), substring(t, 2))), '')""")

@@ -8,8 +8,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: An ordering: column names, each with whether it descends.
+Order = Sequence[tuple[str, bool]]
+
+
+def _sorted(order: Order) -> list[Column]:
+    return [F.col(c).desc() if descends else F.col(c).asc() for c, descends in order]
+
+
+def rank_in_groups(items: DataFrame, group: str, order: Order, rank_col: str) -> DataFrame:
+    """``items`` with their dense rank within ``group``.
+
+    A group can hold a large part of all items, so no task sorts one whole:
+    items are ranked among those with the same value of the first ordering
+    column, and the number of places before that value is added.  Those
+    numbers come from a histogram with one row per group and value.
+    """
+    (lead, descends), rest = order[0], order[1:] or order[:1]
+    places = (items.select(group, lead, *{c for c, _ in rest} - {lead}).distinct()
+              .groupBy(F.col(group).alias("_g"), F.col(lead).alias("_v")).agg(F.count(F.lit(1)).alias("_n")))
+    earlier = Window.partitionBy("_g").orderBy(*_sorted([("_v", descends)]))
+    before = places.select("_g", "_v", (F.sum("_n").over(earlier) - F.col("_n")).alias("_before"))
+    within = Window.partitionBy(group, lead).orderBy(*_sorted(rest))
+    return (items.withColumn(rank_col, F.dense_rank().over(within))
+            .join(before, F.col(group).eqNullSafe(F.col("_g")) & F.col(lead).eqNullSafe(F.col("_v")))
+            .withColumn(rank_col, F.col(rank_col) + F.col("_before")).drop("_g", "_v", "_before"))
+
+
 def recommend_unseen(seeds: DataFrame, items: DataFrame, exclusions: DataFrame, *,
-                     group: str, user: str, item: str, order: Sequence[Column],
+                     group: str, user: str, item: str, order: Order,
                      k: int, budget: Column, rank_partition: Sequence[str],
                      rank_col: str, chunk: int = 16) -> DataFrame:
     """For every seed row (a user asking for items of one group), the items of
@@ -30,9 +57,7 @@ def recommend_unseen(seeds: DataFrame, items: DataFrame, exclusions: DataFrame,
     ``item`` and the columns of ``order``; ``exclusions`` holds ``user`` and
     ``item``.  Column names other than these must not clash.
     """
-    by_group = Window.partitionBy(group).orderBy(*order)
-    ranked = (items.where(F.col(group).isNotNull())
-              .withColumn("_pos", F.dense_rank().over(by_group))
+    ranked = (rank_in_groups(items.where(F.col(group).isNotNull()), group, order, "_pos")
               .withColumn("_chunk", F.floor((F.col("_pos") - 1) / chunk)))
     depth = ranked.groupBy(group).agg(F.max("_pos").alias("_depth"))
     asks = (seeds.where(F.col(group).isNotNull())
@@ -45,6 +70,6 @@ def recommend_unseen(seeds: DataFrame, items: DataFrame, exclusions: DataFrame,
                   .where(F.col("_pos") <= F.col("_limit"))
                   .drop("_chunk", "_pos", "_limit"))
     unseen = candidates.join(exclusions.select(user, item), [user, item], "left_anti")
-    final = Window.partitionBy(*rank_partition).orderBy(*order)
+    final = Window.partitionBy(*rank_partition).orderBy(*_sorted(order))
     return (unseen.withColumn(rank_col, F.dense_rank().over(final).cast("bigint"))
             .where(F.col(rank_col) <= k))

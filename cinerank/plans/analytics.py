@@ -8,8 +8,6 @@ rentals, genre counts), so each reads the log through the same plan.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,10 +16,11 @@ from cinerank.operators.facts import copy_labels, film_genres, label_rentals
 from cinerank.operators.quality import hours_between
 from cinerank.operators.ranking import top_k_dense
 from cinerank.plans.campaign import Campaign, CampaignOptions
+from cinerank.plans.rental_log import quarantine_reasons
 from cinerank.sources.tables import RentalTables
 
 # The moment overdue rentals still out are measured against.
-OVERDUE_AS_OF = dt.datetime(2025, 1, 1)
+OVERDUE_AS_OF = "2025-01-01 00:00:00"
 _DAY_US = 86_400_000_000
 
 
@@ -35,9 +34,8 @@ def customer_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _campaign(spark, data_dir)
     totals = c.customer_totals.withColumnRenamed("total_rent", "_all")
     named = c.genre_counts.where(F.col("movie_genre").isNotNull())
-    ranked = top_k_dense(named, ["customer_id"],
-                         [F.col("total_rent").desc(), F.col("movie_genre").desc()],
-                         1 << 30, "genre_rank")
+    by_count = Window.partitionBy("customer_id").orderBy(F.col("total_rent").desc(), F.col("movie_genre").desc())
+    ranked = named.withColumn("genre_rank", F.dense_rank().over(by_count).cast("bigint"))
     return (ranked.join(totals, "customer_id")
             .select("customer_id", "movie_genre", "total_rent",
                     (F.col("total_rent").cast("double") / F.col("_all")).alias("share"),
@@ -215,7 +213,7 @@ def store_genre_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overdue_rentals(spark: SparkSession, data_dir: str,
-                    as_of: dt.datetime = OVERDUE_AS_OF) -> DataFrame:
+                    as_of: str = OVERDUE_AS_OF) -> DataFrame:
     """Rentals returned after their due time, or still out past it at ``as_of``."""
     c = _campaign(spark, data_dir)
     t = c.tables
@@ -294,3 +292,46 @@ def customer_rental_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("customer_id", F.col("n").cast("bigint").alias("rentals_dated"),
                     ((F.col("last_us") - F.col("first_us")) / day / (F.col("n") - 1)).alias("mean_gap_days"),
                     (F.col("max_gap_us") / day).alias("max_gap_days")))
+
+
+def _sound_rentals(t: RentalTables) -> DataFrame:
+    """Current rentals that break no data rule."""
+    checked = quarantine_reasons(current_rentals(t.rental, with_customer=False), t.inventory)
+    return checked.where(F.size("reasons") == 0)
+
+
+def revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rentals, renters and revenue per month and store, with totals per
+    month (no store), per store (no month) and overall (neither).
+
+    A rental earns its film's rate once.  The customers of a group are counted
+    from one row per customer, so a large store is not gathered in one task.
+    """
+    t = RentalTables(spark, data_dir)
+    copies = t.inventory.join(t.film.select("film_id", "rental_rate"), "film_id").select(
+        "inventory_id", "store_id", "rental_rate")
+    sales = (_sound_rentals(t).join(copies, "inventory_id")
+             .select(F.trunc("rental_date", "month").alias("month"), "store_id", "customer_id", "rental_rate")
+             .groupBy("month", "store_id", "customer_id")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("rental_rate").alias("earned")))
+    each = sales.cube("month", "store_id", "customer_id").agg(
+        F.sum("n").alias("n"), F.sum("earned").alias("earned"), F.grouping("customer_id").alias("all"),
+        F.grouping("month").alias("g_month"), F.grouping("store_id").alias("g_store"))
+    return (each.where("all = 0").groupBy("g_month", "g_store", "month", "store_id")
+            .agg(F.sum("n").cast("bigint").alias("rentals"), F.count(F.lit(1)).alias("renters"),
+                 F.sum("earned").cast("decimal(14,2)").alias("revenue"))
+            .select("month", "store_id", "rentals", "renters", "revenue"))
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the customers who first rented in a month rent again in
+    each later one."""
+    rented = _sound_rentals(RentalTables(spark, data_dir)).select(
+        "customer_id", F.trunc("rental_date", "month").alias("month")).distinct()
+    began = rented.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    sizes = began.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    months = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    return (rented.join(began, "customer_id").groupBy("cohort", months.cast("bigint").alias("months_since"))
+            .agg(F.count(F.lit(1)).alias("active")).join(sizes, "cohort")
+            .select("cohort", "months_since", "cohort_size", "active",
+                    (F.col("active") / F.col("cohort_size")).alias("retention")))

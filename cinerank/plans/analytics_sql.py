@@ -3,7 +3,21 @@ the source tables registered as views under their own names."""
 
 from __future__ import annotations
 
-from cinerank.plans.campaign_sql import CURRENT_CTE, GENRE_CTES
+# The latest version of every rental, and those with a customer.
+CURRENT_CTE = """
+cur AS (SELECT DISTINCT ON (rental_id) * FROM rental ORDER BY rental_id, last_update DESC),
+cur_c AS (FROM cur WHERE customer_id IS NOT NULL)"""
+
+# Rentals with the genres of their film (none: null), counted per customer.
+GENRE_CTES = CURRENT_CTE + """,
+genres AS (SELECT fc.film_id, c.name FROM film_category fc JOIN category c USING (category_id)),
+shelf AS (
+  SELECT i.inventory_id, f.film_id, g.name AS movie_genre
+  FROM inventory i JOIN film f USING (film_id) LEFT JOIN genres g USING (film_id)),
+labelled AS (
+  SELECT r.customer_id, r.rental_id, s.film_id, s.movie_genre FROM cur_c r LEFT JOIN shelf s USING (inventory_id)),
+per_genre AS (SELECT customer_id, movie_genre, count(*) AS total_rent FROM labelled GROUP BY ALL),
+per_customer AS (SELECT customer_id, count(*) AS total_rent FROM labelled GROUP BY ALL)"""
 
 
 def _with(ctes: str, select: str) -> str:
@@ -23,21 +37,21 @@ CUSTOMER_GENRE_PROFILE = _with(GENRE_CTES, """
 SELECT g.customer_id, g.movie_genre, g.total_rent, CAST(g.total_rent AS DOUBLE) / t.total_rent AS share,
   CAST(dense_rank() OVER (PARTITION BY g.customer_id ORDER BY g.total_rent DESC, g.movie_genre DESC)
        AS BIGINT) AS genre_rank
-FROM genre_count g JOIN total_counts t ON g.customer_id = t.customer_id
+FROM per_genre g JOIN per_customer t ON g.customer_id = t.customer_id
 WHERE g.movie_genre IS NOT NULL""")
 
 GENRE_LEADERBOARD = _with(GENRE_CTES, """
 SELECT movie_genre, customer_id, total_rent, position FROM (
   SELECT movie_genre, customer_id, total_rent,
     CAST(dense_rank() OVER (PARTITION BY movie_genre ORDER BY total_rent DESC) AS BIGINT) AS position
-  FROM genre_count WHERE movie_genre IS NOT NULL) WHERE position <= 10""")
+  FROM per_genre WHERE movie_genre IS NOT NULL) WHERE position <= 10""")
 
 GENRE_SUMMARY = _with(GENRE_CTES, """
 SELECT m.movie_genre, count(*) AS rentals, count(DISTINCT m.customer_id) AS renters,
   count(DISTINCT m.film_id) AS films_rented,
   CAST(floor(count(*) / count(DISTINCT m.customer_id)) AS BIGINT) AS avg_rent,
-  (SELECT max(total_rent) FROM genre_count g WHERE g.movie_genre = m.movie_genre) AS max_rent
-FROM movie_table m WHERE m.movie_genre IS NOT NULL GROUP BY m.movie_genre""")
+  (SELECT max(total_rent) FROM per_genre g WHERE g.movie_genre = m.movie_genre) AS max_rent
+FROM labelled m WHERE m.movie_genre IS NOT NULL GROUP BY m.movie_genre""")
 
 CUSTOMER_ACTIVITY_SUMMARY = _with(CURRENT_CTE, """
 SELECT r.customer_id, count(*) AS rentals, count(DISTINCT i.film_id) AS distinct_films,
@@ -137,7 +151,7 @@ FROM dated WHERE rental_date IS NOT NULL AND return_date IS NOT NULL AND return_
 GROUP BY movie_genre""")
 
 GENRE_AFFINITY_LIFT = _with(GENRE_CTES, """,
-named AS (SELECT * FROM genre_count WHERE movie_genre IS NOT NULL)
+named AS (SELECT * FROM per_genre WHERE movie_genre IS NOT NULL)
 SELECT customer_id, movie_genre, total_rent,
   (CAST(total_rent AS DOUBLE) / sum(total_rent) OVER (PARTITION BY customer_id))
   / (CAST(sum(total_rent) OVER (PARTITION BY movie_genre) AS DOUBLE) / sum(total_rent) OVER ()) AS lift

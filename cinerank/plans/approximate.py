@@ -34,14 +34,17 @@ def _rentals_with_copy_film(c: Campaign) -> DataFrame:
 
 
 def approx_renters_per_film(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct renters and exact rentals of every rented catalogue film."""
+    """Distinct renters and rentals of every rented catalogue film.
+
+    A film has few renters beside the size of a sketch, so they are counted:
+    rentals are first added up per film and customer.
+    """
     c = _campaign(spark, data_dir)
     films = c.tables.film.select(F.col("film_id").alias("known_id"))
     return (_rentals_with_copy_film(c)
             .join(films, F.col("film_id") == F.col("known_id"))
-            .groupBy("film_id")
-            .agg(F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("bigint").alias("renters_est"),
-                 F.count(F.lit(1)).alias("rentals")))
+            .groupBy("film_id", "customer_id").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("film_id").agg(F.count(F.lit(1)).alias("renters_est"), F.sum("n").alias("rentals")))
 
 
 def approx_daily_renters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,12 +83,11 @@ def heavy_hitter_films(spark: SparkSession, data_dir: str, share: float = 0.001)
     so they are exact; the threshold needs the total, a single number.
     """
     rentals = _rentals_with_copy_film(_campaign(spark, data_dir))
-    counts = (rentals.where(F.col("film_id").isNotNull())
-              .groupBy("film_id").agg(F.count(F.lit(1)).alias("count_est")))
-    total = rentals.count()
-    return (counts.where(F.col("count_est") >= F.lit(share * total))
-            .select("film_id", "count_est",
-                    (F.col("count_est") / F.lit(float(max(total, 1)))).alias("share_est")))
+    counts = rentals.groupBy("film_id").agg(F.count(F.lit(1)).alias("count_est"))
+    total = counts.agg(F.sum("count_est").alias("_total"))  # one row, from the same grouped counts
+    return (counts.crossJoin(F.broadcast(total))
+            .where(F.col("film_id").isNotNull() & (F.col("count_est") >= share * F.col("_total")))
+            .select("film_id", "count_est", (F.col("count_est") / F.col("_total")).alias("share_est")))
 
 
 def sample_rentals(facts: DataFrame, fraction: float = SAMPLE_FRACTION,

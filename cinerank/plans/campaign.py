@@ -32,7 +32,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.functions.text import render, title_case
+from cinerank.functions.text import register_title, render, title_case
 from cinerank.operators.compare import (descending_percent_rank, floor_mean,
                                         share_percent, top_percent)
 from cinerank.operators.current import current_rentals
@@ -191,12 +191,10 @@ class Campaign:
             items = (self.film_popularity.where(F.col("movie_genre").isNotNull())
                      .select("movie_genre", "film_id", F.col("title").alias("movie"),
                              F.col("total_rent").alias("total_watched")))
-            popularity = (F.col("total_watched").desc() if o.most_popular_first
-                          else F.col("total_watched").asc())
             exclusions = self.customer_films.select("customer_id", "film_id")
             recs = recommend_unseen(
                 seeds, items, exclusions, group="movie_genre", user="customer_id",
-                item="film_id", order=[popularity, F.col("movie").asc()],
+                item="film_id", order=[("total_watched", o.most_popular_first), ("movie", False)],
                 k=o.genre_suggestions, budget=F.col("_budget"),
                 rank_partition=["customer_id", "genre_rank"], rank_col="recommendation_order")
             return recs.select("customer_id", "movie_genre", "genre_rank", "movie", "film_id",
@@ -334,7 +332,7 @@ class Campaign:
             recs = recommend_unseen(
                 seeds, items, self.recommendation_exclusions, group="actor_id",
                 user="customer_id", item="film_id",
-                order=[F.col("rental_count").desc(), F.col("title").asc()],
+                order=[("rental_count", True), ("title", False)],
                 k=self.options.actor_suggestions, budget=F.col("_budget"),
                 rank_partition=["customer_id"], rank_col="actor_rank")
             name = F.concat(F.coalesce("first_name", F.lit("")), F.lit(" "),
@@ -421,6 +419,11 @@ class Campaign:
         return self._stage("campaign_output", build)
 
 
+#: Raise this when a stage computes something else, so that tables stored by
+#: earlier code are not taken for current ones.
+STAGE_LOGIC = 2
+
+
 def build_campaign(spark: SparkSession, data_dir: str, output_path: str | None = None,
                    work_dir: str | None = None,
                    options: CampaignOptions | None = None) -> DataFrame:
@@ -436,7 +439,8 @@ def build_campaign(spark: SparkSession, data_dir: str, output_path: str | None =
     options = options or CampaignOptions()
     tables = RentalTables(spark, data_dir)
     if work_dir is None:
-        fp = input_fingerprint(spark, tables.input_paths(SOURCE_TABLES), asdict(options))
+        fp = input_fingerprint(spark, tables.input_paths(SOURCE_TABLES),
+                               asdict(options) | {"stage_logic": STAGE_LOGIC})
         work_dir = shared_dir(spark, "cinerank", "campaign", fp)
     store = StageStore(spark, work_dir)
     result = Campaign(tables, options, stage=store.stage).campaign_output
@@ -564,6 +568,16 @@ def title_case_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return film.withColumn("title", title_case("title"))
 
 
+def shared_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films that share a title whatever its capitals, found with the SQL
+    function ``title``; the function stays available in the session."""
+    register_title(spark)
+    return spark.sql("""
+        SELECT title(film.title) AS title, count(*) AS films, array_sort(collect_list(film_id)) AS film_ids
+        FROM {film} AS film GROUP BY title(film.title) HAVING count(*) > 1""",
+                     film=RentalTables(spark, data_dir).film)
+
+
 def title_case_actor_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actor table with first and last names in the project's title case."""
     actor = RentalTables(spark, data_dir).actor

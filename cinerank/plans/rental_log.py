@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from cinerank.operators.current import current_rentals, latest_versions
 from cinerank.operators.quality import (dangling_references, event_time, hours_between,
                                         reasons_array)
 from cinerank.session import fresh_dir
 from cinerank.sources.store import VersionedTable
-from cinerank.sources.tables import RentalTables
+from cinerank.sources.tables import SCHEMAS, RentalTables
 
 # Rental dates before this are placeholders (the log holds 1970-01-01 rows).
 EARLIEST_VALID_RENTAL = "2000-01-01 00:00:00"
@@ -61,12 +62,18 @@ def rental_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
     checked = quarantine_reasons(current_rentals(t.rental, with_customer=False), t.inventory)
     (checked.withColumn("quarantined", F.size("reasons") > 0)
      .write.mode("overwrite").partitionBy("quarantined").parquet(out))
-    return spark.read.schema(checked.schema).parquet(f"{out}/quarantined=true")
+    return _split_part(spark, out, checked.schema, True)
+
+
+def _split_part(spark: SparkSession, out: str, schema: StructType, quarantined: bool) -> DataFrame:
+    """One side of the split; reading the parent folder finds a side without rows too."""
+    both = spark.read.schema(StructType([*schema, StructField("quarantined", BooleanType())])).parquet(out)
+    return both.where(F.col("quarantined") == quarantined).drop("quarantined")
 
 
 def clean_rentals(spark: SparkSession, out_dir: str) -> DataFrame:
     """The clean set written by :func:`rental_quarantine`."""
-    return spark.read.parquet(f"{out_dir}/quarantined=false").drop("reasons")
+    return _split_part(spark, out_dir, SCHEMAS["rental"], False)
 
 
 def rental_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,28 +38,6 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a manifest or marker), replacing it."""
-    fs, p = _fs_and_path(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside ``path`` (empty if it is absent)."""
     fs, p = _fs_and_path(spark, path)
@@ -75,7 +53,9 @@ def input_fingerprint(spark: SparkSession, paths: Iterable[str],
     digest = hashlib.sha256()
     for path in sorted(paths):
         fs, p = _fs_and_path(spark, path)
-        statuses = fs.listStatus(p) if fs.getFileStatus(p).isDirectory() else [fs.getFileStatus(p)]
+        found, statuses = fs.listFiles(p, True), []  # all levels below
+        while found.hasNext():
+            statuses.append(found.next())
         for s in sorted(statuses, key=lambda s: s.getPath().toString()):
             digest.update(f"{s.getPath().toString()}|{s.getLen()}|"
                           f"{s.getModificationTime()}\n".encode())
@@ -127,10 +107,9 @@ class StageStore:
 class VersionedTable:
     """A stored table replaced by whole versions, for upserts on plain Parquet.
 
-    Each state is written to ``root/v=<n>``; the file ``root/_latest`` names
-    the committed one and is written only after the new version's files
-    committed.  A reader therefore always sees a complete state, and a write
-    interrupted half way leaves the previous state in force.  Writing a given
+    Each state is written to ``root/v=<n>``, and the highest one whose write
+    committed counts.  A reader therefore always sees a complete state, and a
+    write interrupted half way leaves the previous state in force.  Writing a given
     version number again replaces it, which makes a replayed streaming batch
     (same batch id, same input) idempotent.
     """
@@ -140,8 +119,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def latest_version(self) -> int | None:
-        text = read_text(self.spark, f"{self.root}/_latest")
-        return int(text.strip()) if text else None
+        return max(self.versions(), default=None)
 
     def read(self, version: int | None = None) -> DataFrame | None:
         v = self.latest_version() if version is None else version
@@ -169,5 +147,4 @@ class VersionedTable:
             version = 0 if latest is None else latest + 1
         path = f"{self.root}/v={version}"
         df.write.mode("overwrite").parquet(path)
-        write_text(self.spark, f"{self.root}/_latest", str(version))
         return self.spark.read.schema(df.schema).parquet(path)

@@ -112,7 +112,7 @@ def check_columns(actual: T.StructType, name: str,
 
 # Footer checks already passed, keyed by path and the file status seen then,
 # so a job reading a table the session checked before skips the footer read.
-_CHECKED: set[tuple] = set()
+_CHECKED: dict[tuple, T.StructType] = {}
 
 
 def _status(spark: SparkSession, path: str) -> tuple:
@@ -128,15 +128,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     """Read one table with its declared schema after checking its columns.
 
     The check reads only file metadata, once per file version and session.
-    Columns that are declared but missing from the file read as nulls;
-    required ones are checked first.
+    A declared column that the file lacks is left out, so a job that uses it
+    stops with that column's name instead of working on nulls.
     """
     path = table_path(data_dir, name)
     key = (_status(spark, path), name, required, id(spark))
     if key not in _CHECKED:
-        check_columns(spark.read.parquet(path).schema, name, required)
-        _CHECKED.add(key)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+        actual = spark.read.parquet(path).schema
+        check_columns(actual, name, required)
+        _CHECKED[key] = T.StructType([f for f in SCHEMAS[name] if f.name in actual.names])
+    return spark.read.schema(_CHECKED[key]).parquet(path)
 
 
 class RentalTables:

@@ -170,7 +170,8 @@ class LogQuality:
         self.totals = VersionedTable(spark, f"{root}/quality")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        hour = F.date_trunc("hour", F.col("last_update")).cast("timestamp_ntz")
+        at = F.col("last_update")  # has no time zone, and date_trunc would give it the session's
+        hour = F.make_timestamp_ntz(F.year(at), F.month(at), F.day(at), F.hour(at), F.lit(0), F.lit(0))
         event = F.coalesce(F.col("return_date"), F.col("rental_date"))
         late = event.isNotNull() & (
             F.timestamp_diff("MICROSECOND", event, F.col("last_update")) > HOURS_LATE * 3_600_000_000)
