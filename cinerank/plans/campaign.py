@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -424,32 +424,79 @@ class Campaign:
 STAGE_LOGIC = 2
 
 
+def stage_store(spark: SparkSession, data_dir: str, options: CampaignOptions, **more) -> StageStore:
+    """Where the campaign's stages are stored: a folder below the cluster's shared
+    checkpoint location, named by a fingerprint of the input files, the options
+    and whatever else (``more``) decides the result."""
+    fp = input_fingerprint(spark, RentalTables(spark, data_dir).input_paths(SOURCE_TABLES),
+                           asdict(options) | {"stage_logic": STAGE_LOGIC} | more)
+    return StageStore(spark, shared_dir(spark, "cinerank", "campaign", fp))
+
+
 def build_campaign(spark: SparkSession, data_dir: str, output_path: str | None = None,
                    work_dir: str | None = None,
                    options: CampaignOptions | None = None) -> DataFrame:
     """Run the whole campaign, storing every intermediate as its own table.
 
-    Stages live under ``work_dir`` (default: a folder under the cluster's
-    shared checkpoint location named by a fingerprint of the input files and
-    options).  A stage whose table committed is read instead of rebuilt, so
+    Stages live under ``work_dir`` (default: the folder of :func:`stage_store`).
+    A stage whose table committed is read instead of rebuilt, so
     a stopped run resumes after its last completed table and a re-run on the
     same input leaves the same tables.  The campaign table is also written to
     ``output_path`` when given, replacing the previous run.
     """
     options = options or CampaignOptions()
-    tables = RentalTables(spark, data_dir)
-    if work_dir is None:
-        fp = input_fingerprint(spark, tables.input_paths(SOURCE_TABLES),
-                               asdict(options) | {"stage_logic": STAGE_LOGIC})
-        work_dir = shared_dir(spark, "cinerank", "campaign", fp)
-    store = StageStore(spark, work_dir)
-    result = Campaign(tables, options, stage=store.stage).campaign_output
+    store = StageStore(spark, work_dir) if work_dir else stage_store(spark, data_dir, options)
+    result = Campaign(RentalTables(spark, data_dir), options, stage=store.stage).campaign_output
     if output_path:
         result.write.mode("overwrite").parquet(output_path)
         result = spark.read.parquet(output_path)
     return result
 
 
+#: The campaign's tables for SQL users, and the stage that each one holds.
+NAMED_TABLES = {
+    "movie_table": "rental_genre_facts",
+    "top_category": "top_genres",
+    "movie_recommendations": "genre_recommendations",
+    "genre_count": "genre_counts",
+    "category_percentile": "top_genre_percentile",
+    "first_category_insights": "first_genre_insights",
+    "second_category_insights": "second_genre_insights",
+    "actor_info": "rental_actor_facts",
+    "top_actors": "top_actors",
+    "actor_film_exclusions": "recommendation_exclusions",
+    "actor_film_counts": "actor_film_popularity",
+    "actor_recommendations": "actor_recommendations",
+    "final_output": "campaign_output",
+}
+
+
+def campaign_tables(spark: SparkSession, data_dir: str, database: str = "default") -> DataFrame:
+    """Run the campaign and leave its results as tables of ``database`` that SQL
+    can query by name; returns ``(table_name, rows, customers)``, one row per table.
+
+    The tables point at the stored stages, so nothing is written twice, and a new
+    run points them at its own stages.
+    """
+    options = CampaignOptions()
+    store = stage_store(spark, data_dir, options)
+    run = Campaign(RentalTables(spark, data_dir), options, stage=store.stage)
+    sizes = []
+    for name, stage in NAMED_TABLES.items():
+        getattr(run, stage)
+        table, path = f"{database}.{name}", store.path(stage)
+        if spark.catalog.tableExists(table):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION :path", args={"path": path})
+            spark.catalog.refreshTable(table)
+        else:
+            spark.catalog.createTable(table, path=path, source="parquet")
+        rows = spark.table(table)
+        customers = F.count_distinct("customer_id") if "customer_id" in rows.columns else F.lit(None).cast("bigint")
+        sizes.append(rows.agg(F.count(F.lit(1)).alias("rows"), customers.alias("customers"))
+                     .select(F.lit(name).alias("table_name"), "rows", "customers"))
+    return reduce(DataFrame.unionByName, sizes)
+
+
 # -- jobs: each takes (spark, data folder) and returns its result -----------
 
 def _campaign(spark: SparkSession, data_dir: str, **options) -> Campaign:
@@ -622,8 +669,9 @@ def rentals_as_of(rental: DataFrame, as_of) -> DataFrame:
 def campaign_as_of(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The campaign table as it would have been built at ``as_of``; the
     catalogue tables are used as they are now."""
-    tables = RentalTables(spark, data_dir)
-    return Campaign(tables, CampaignOptions(),
+    tables, options = RentalTables(spark, data_dir), CampaignOptions()
+    store = stage_store(spark, data_dir, options, as_of=str(as_of))
+    return Campaign(tables, options, stage=store.stage,
                     current=rentals_as_of(tables.rental, as_of)).campaign_output
 
 
@@ -657,4 +705,6 @@ def eligibility(c: Campaign) -> DataFrame:
 
 def campaign_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every customer: whether they reach the campaign table, and why not."""
-    return eligibility(_campaign(spark, data_dir))
+    options = CampaignOptions()
+    store = stage_store(spark, data_dir, options)
+    return eligibility(Campaign(RentalTables(spark, data_dir), options, stage=store.stage))

@@ -50,3 +50,25 @@ def test_missing_column_is_an_error(spark, folder, tmp_path):
         table.drop("return_date").write.parquet(str(tmp_path / f"{name}.parquet"))
     with pytest.raises((AnalysisException, SchemaMismatch), match="return_date"):
         analytics.overdue_rentals(spark, str(tmp_path)).count()
+
+
+def test_campaign_tables_can_be_queried_by_name(spark, folder):
+    spark.sql("CREATE DATABASE IF NOT EXISTS shop_test")
+    first = {r.table_name: (r.rows, r.customers) for r in campaign.campaign_tables(spark, folder, "shop_test").collect()}
+    assert len(first) == 13 and first["actor_film_counts"][1] is None
+    plain = campaign.campaign_plan(spark, folder)
+    assert sorted(spark.table("shop_test.final_output").collect()) == sorted(plain.collect())
+    again = {r.table_name: (r.rows, r.customers) for r in campaign.campaign_tables(spark, folder, "shop_test").collect()}
+    assert again == first
+
+
+def test_stopped_campaign_resumes_after_its_last_table(spark, folder, tmp_path):
+    """A folder without the marker of a committed write is what a stopped run leaves."""
+    work = str(tmp_path / "work")
+    whole = sorted(campaign.build_campaign(spark, folder, work_dir=work).collect())
+    for name in ("campaign_output", "top_actors"):
+        (tmp_path / "work" / name / "_SUCCESS").unlink()
+    untouched = (tmp_path / "work" / "top_genres" / "_SUCCESS").stat().st_mtime_ns
+    assert sorted(campaign.build_campaign(spark, folder, work_dir=work).collect()) == whole
+    assert (tmp_path / "work" / "campaign_output" / "_SUCCESS").exists()
+    assert (tmp_path / "work" / "top_genres" / "_SUCCESS").stat().st_mtime_ns == untouched
