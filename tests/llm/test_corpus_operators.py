@@ -9,6 +9,8 @@ import random
 from collections import Counter
 from math import log10
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -89,6 +91,17 @@ def test_repeated_lines_go_once(spark, none):
     assert line_dedup.without_repeated_lines(none).count() == 0
 
 
+def test_similar_lines_meet_in_a_mixed_band():
+    """Two alike lines are compared though their band's other lines are like neither."""
+    keys = np.full(5, 9, np.uint64)
+    lines = np.arange(5)
+    table = pa.table({"range": [0, 0], "keys": [keys[:3].tobytes(), keys[3:].tobytes()],
+                      "lines": [lines[:3].tobytes(), lines[3:].tobytes()], "a": [b"", b""], "b": [b"", b""]})
+    found = {(r["a"], r["b"]) for r in line_dedup._gather(table).to_pylist()}
+    assert found == {(i, j) for j in range(5) for i in range(j)}
+    assert line_dedup._gather(table.slice(0, 0)).num_rows == 0
+
+
 def test_edited_benchmark_copies(spark, none):
     item, other = prose(21, 40), prose(22, 40)
     words = item.split()
