@@ -8,14 +8,14 @@ rentals, genre counts), so each reads the log through the same plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinerank.operators.current import current_rentals
 from cinerank.operators.facts import copy_labels, film_genres, label_rentals
 from cinerank.operators.quality import hours_between
 from cinerank.operators.ranking import top_k_dense
-from cinerank.plans.campaign import Campaign, CampaignOptions
+from cinerank.plans.campaign import Campaign, CampaignOptions, stage_store
 from cinerank.plans.rental_log import quarantine_reasons
 from cinerank.sources.tables import RentalTables
 
@@ -335,3 +335,81 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("active")).join(sizes, "cohort")
             .select("cohort", "months_since", "cohort_size", "active",
                     (F.col("active") / F.col("cohort_size")).alias("retention")))
+
+
+def _rated(rows: DataFrame, value: str, coarse: Column, score: str) -> DataFrame:
+    """``rows`` with a ``score`` from 1 to 5: one more than the fifths of all rows
+    whose ``value`` is smaller; a null is smaller than anything.
+
+    Places are counted among the values that share ``coarse``, which must grow
+    with the value, and added to the sizes of the coarse steps before.
+    """
+    counts = rows.groupBy(coarse.alias("_step"), F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+    steps = counts.groupBy(F.col("_step").alias("_s")).agg(F.sum("_n").alias("_size"))
+    steps = steps.select("_s", (F.sum("_size").over(Window.orderBy("_s")) - F.col("_size")).alias("_before"),
+                         F.sum("_size").over(Window.partitionBy()).alias("_all"))
+    within = Window.partitionBy("_step").orderBy("_value")
+    scores = (counts.withColumn("_less", F.sum("_n").over(within) - F.col("_n"))
+              .join(steps, F.col("_step").eqNullSafe(F.col("_s")))
+              .select("_value", F.expr("1 + 5 * (_before + _less) div _all").cast("bigint").alias(score)))
+    return rows.join(scores, F.col(value).eqNullSafe(F.col("_value"))).drop("_value")
+
+
+def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's latest rental, number of rentals and spend, each with a
+    score from 1 to 5 among all customers.  Equal values have equal scores."""
+    t = RentalTables(spark, data_dir)
+    rates = t.inventory.join(t.film.select("film_id", "rental_rate"), "film_id").select("inventory_id", "rental_rate")
+    customers = (current_rentals(t.rental).join(rates, "inventory_id", "left").groupBy("customer_id")
+                 .agg(F.max("rental_date").alias("last_rental"), F.count(F.lit(1)).alias("rentals"),
+                      F.coalesce(F.sum("rental_rate"), F.lit(0)).cast("decimal(14,2)").alias("spend")))
+    minute = F.timestamp_diff("MINUTE", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("last_rental"))
+    rated = _rated(customers, "last_rental", minute, "recency_score")
+    rated = _rated(rated, "rentals", F.col("rentals"), "frequency_score")
+    return _rated(rated, "spend", F.floor("spend"), "spend_score").select(
+        "customer_id", "last_rental", "rentals", "spend", "recency_score", "frequency_score", "spend_score")
+
+
+def stock_shortages(spark: SparkSession, data_dir: str, until: str = OVERDUE_AS_OF) -> DataFrame:
+    """Per store and film: its copies, the most of them out at one moment and the
+    hours during which all were out, up to ``until``.
+
+    A copy is out from its rental to its return; overlapping rentals of one copy
+    count once.  Windows hold the rentals of one copy, then of one film in a store.
+    """
+    t = RentalTables(spark, data_dir)
+    end = F.lit(until).cast("timestamp_ntz")
+    out = (_sound_rentals(t)
+           .select("inventory_id", F.col("rental_date").alias("start"),
+                   F.least(F.coalesce("return_date", end), end).alias("stop"))
+           .where("start < stop"))
+    earlier = Window.partitionBy("inventory_id").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
+    # What a rental adds to the time its copy was already out.
+    out = (out.withColumn("start", F.greatest("start", F.max("stop").over(earlier))).where("start < stop")
+           .join(t.inventory.select("inventory_id", "store_id", "film_id"), "inventory_id"))
+    changes = (out.select("store_id", "film_id", F.explode(F.array(
+                   F.struct(F.col("start").alias("at"), F.lit(1).alias("step")),
+                   F.struct(F.col("stop").alias("at"), F.lit(-1).alias("step")))).alias("c"))
+               .groupBy("store_id", "film_id", "c.at").agg(F.sum("c.step").alias("step")))
+    by_time = Window.partitionBy("store_id", "film_id").orderBy("at")
+    levels = changes.select("store_id", "film_id", F.sum("step").over(by_time).alias("n_out"),
+                            hours_between(F.col("at"), F.lead("at").over(by_time)).alias("hours"))
+    copies = t.inventory.groupBy("store_id", "film_id").agg(F.count(F.lit(1)).alias("copies"))
+    return (copies.join(levels, ["store_id", "film_id"], "left").groupBy("store_id", "film_id", "copies")
+            .agg(F.coalesce(F.max("n_out"), F.lit(0)).cast("bigint").alias("peak_out"),
+                 F.coalesce(F.sum(F.when(F.col("n_out") == F.col("copies"), F.col("hours"))), F.lit(0.0))
+                 .alias("hours_sold_out")))
+
+
+def campaign_stock_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per film that the campaign suggests: the customers it is suggested to and
+    the copies that all stores have of it."""
+    t, options = RentalTables(spark, data_dir), CampaignOptions()
+    run = Campaign(t, options, stage=stage_store(spark, data_dir, options).stage)
+    offers = (run.genre_recommendations.select("customer_id", "film_id")
+              .union(run.actor_recommendations.select("customer_id", "film_id")).distinct())
+    customers = offers.groupBy("film_id").agg(F.count(F.lit(1)).alias("customers"))
+    copies = t.inventory.groupBy("film_id").agg(F.count(F.lit(1)).alias("copies"))
+    return (customers.join(copies, "film_id").join(t.film.select("film_id", "title"), "film_id")
+            .select("film_id", "title", "customers", "copies",
+                    (F.col("customers") / F.col("copies")).alias("customers_per_copy")))

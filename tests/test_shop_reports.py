@@ -38,6 +38,32 @@ def test_revenue_and_retention(spark, folder):
     assert [tuple(r) for r in analytics.retention_cohorts(spark, folder).collect()] == [(june, 0, 5, 5, 1.0)]
 
 
+def test_customer_scores(spark, folder):
+    rows = {r.customer_id: tuple(r)[2:] for r in analytics.customer_value_scores(spark, folder).collect()}
+    assert rows == {1: (4, Decimal(8), 1, 2, 2), 2: (4, Decimal(8), 2, 2, 2), 3: (6, Decimal(12), 3, 5, 5),
+                    4: (2, Decimal(4), 4, 1, 1), 5: (5, Decimal(10), 5, 4, 4)}
+
+
+def test_hours_without_a_copy_left(spark, tmp_path):
+    def at(day, hour=0):
+        return dt.datetime(2024, 1, day, hour)
+
+    out = [(109, at(1), at(3)), (109, at(2, 12), at(2, 18)), (209, at(2), at(4)), (209, at(4), at(5)),
+           (109, at(5), at(6)), (108, dt.datetime(2024, 12, 31), None)]
+    rentals = [(i, 1, copy, start, stop, stop or start) for i, (copy, start, stop) in enumerate(out)]
+    for name, table in vars(shop_tables(spark, rentals, extra_inventory=[(209, 9, 1, STAMP)])).items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = {r.film_id: tuple(r)[2:] for r in analytics.stock_shortages(spark, str(tmp_path)).collect()}
+    assert rows == {f: (1, 0, 0.0) for f in range(1, 12)} | {8: (1, 1, 24.0), 9: (2, 2, 24.0)}
+
+
+def test_stock_of_suggested_films(spark, folder):
+    offers = {(r.customer_id, r.film_id) for job in (campaign.genre_recommendations, campaign.actor_recommendations)
+              for r in job(spark, folder).collect()}
+    rows = {r.film_id: (r.customers, r.copies) for r in analytics.campaign_stock_check(spark, folder).collect()}
+    assert rows == {film: (sum(f == film for _, f in offers), 1) for _, film in offers}
+
+
 def test_weighted_costars(spark, folder):
     assert [tuple(r) for r in graphs.costar_pairs_weighted(spark, folder).collect()] == [(1, 2, 1, 3)]
 
