@@ -1,9 +1,13 @@
 """Finding benchmark passages in training documents, edited copies included.
 
-Word runs of the test items are looked up in every document.  The rarer half
-of an item's runs are its seeds: common phrases would match everywhere.  Where
-a document holds a seed, the words around it are aligned with the item
-(Smith-Waterman), and the share of the item that the alignment recovers decides.
+A copy is an alignment of equal words less its edits (Smith-Waterman) that
+recovers enough of the item.  An alignment with score ``S`` has at least
+``S - 1`` pairs of adjacent words in common with the item, because each edit
+parts at most one pair more than it costs.  So of an item's pairs a copy lacks a
+known number at most, and any larger choice of pairs has some that the copy
+holds.  The pairs seen least in the corpus are chosen, as common phrases would
+match everywhere, and documents that hold enough of them are aligned.  No copy is
+lost by this, whatever was edited and however often other copies occur.
 
 The items are handled in blocks of bounded size that are sent to every task,
 so the documents are read in place and never shuffled.
@@ -12,7 +16,6 @@ so the documents are read in place and never shuffled.
 from __future__ import annotations
 
 import string
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +25,9 @@ from pyspark.sql import functions as F
 
 from cinerank.llm.work import documents, small_side, stored
 
-#: Words in a seed, and words of test items handled at a time.
-SEED_WORDS, BLOCK_WORDS = 3, 1_000_000
+#: Word pairs of an item that a document must hold among the chosen ones, and
+#: words of test items handled at a time.
+SEED_HITS, BLOCK_WORDS = 3, 1_000_000
 #: Least share of an item's best alignment score, and least score, of a copy.
 LEAST_SHARE, LEAST_SCORE = 0.5, 6
 #: ASCII punctuation separates words as white space does.
@@ -57,94 +61,91 @@ class Items:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.ids: dict[bytes, int] = {}
-        self.words: dict[int, np.ndarray] = {}
-        self.runs: dict[tuple[int, ...], int] = {}
-        self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for item, text in items:
-            known = [self.ids.setdefault(w, len(self.ids)) for w in words_of(text)]
-            if not known:
-                continue
-            self.words[item] = np.array(known, np.int64)
-            for at, run in enumerate(self._runs(known)):
-                self.places[self.runs.setdefault(run, len(self.runs))].append((item, at))
-        self.index()
-
-    def index(self) -> None:
-        """Sorted codes of the runs by their length, for :meth:`hits`."""
-        self.codes: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for size in {len(run) for run in self.runs}:
-            runs = {self._code(run): number for run, number in self.runs.items() if len(run) == size}
-            keys = np.array(sorted(runs), np.int64)
-            self.codes[size] = keys, np.array([runs[k] for k in keys.tolist()], np.int64)
-
-    def _code(self, run):
-        """One number for a run of word numbers, or for an array of each.
-
-        A block has at most a few ``BLOCK_WORDS`` words, whose cube is below 2**63.
+        known = [(item, [self.ids.setdefault(w, len(self.ids)) for w in words_of(text)]) for item, text in items]
+        self.names = [item for item, words in known if words]
+        self.words = [np.array(words, np.int64) for _, words in known if words]
+        sizes = np.array([len(w) for w in self.words], np.int64)
+        #: Least score of a copy of each item, and least number of pairs that it shares.
+        self.least = np.minimum(np.maximum(np.ceil(LEAST_SHARE * sizes).astype(np.int64), LEAST_SCORE), sizes)
+        self.shared = np.maximum(self.least - 1, 1)
+        self.single = bool((sizes == 1).any())
+        pairs = [self._pairs(w)[1] if len(w) > 1 else self._alone(w) for w in self.words]
+        self.codes = np.unique(np.concatenate([np.zeros(0, np.int64), *pairs]))
+        self.pairs = [np.searchsorted(self.codes, p) for p in pairs]
+        self.choose(np.zeros(len(self.codes), np.int64))
+
+    def _pairs(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place and code of each pair of adjacent words that items have.
+
+        A block has at most a few ``BLOCK_WORDS`` words, whose square is below 2**63.
         """
-        code = run[0]
-        for word in run[1:]:
-            code = code * len(self.ids) + word
-        return code
-
-    @staticmethod
-    def _runs(known: list[int]) -> Iterator[tuple[int, ...]]:
-        size = min(SEED_WORDS, len(known))
-        return zip(*[known[k:] for k in range(size)])
-
-    def shorten(self, seen: dict[int, int]) -> None:
-        """Keep of each item's runs the half seen least in the corpus, with
-        all that are as rare as the last of them."""
-        by_item: dict[int, list[int]] = defaultdict(list)
-        for run, places in self.places.items():
-            for item, _ in places:
-                by_item[item].append(seen.get(run, 0))
-        most = {item: sorted(n)[(len(n) - 1) // 2] for item, n in by_item.items()}
-        for run, places in self.places.items():
-            places[:] = [p for p in places if seen.get(run, 0) <= most[p[0]]]
-        self.runs = {key: run for key, run in self.runs.items() if self.places[run]}
-        self.index()
-
-    def hits(self, text: str | None) -> tuple[np.ndarray, list[tuple[int, int]]]:
-        """The words of a text by number (-1: in no item) and where it holds
-        which run."""
+        at = np.flatnonzero((words[:-1] >= 0) & (words[1:] >= 0))
+        return at, words[at] * (len(self.ids) + 1) + words[at + 1]
+
+    def _alone(self, words: np.ndarray) -> np.ndarray:
+        """Codes of single words, for items that have no pair."""
+        return words * (len(self.ids) + 1) + len(self.ids)
+
+    def choose(self, seen: np.ndarray) -> None:
+        """Choose the pairs of each item that were ``seen`` least: as many as a
+        copy can lack, and ``SEED_HITS`` more if it has to share so many."""
+        self.hits_needed = np.minimum(self.shared, SEED_HITS)
+        owners, chosen = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for k, pairs in enumerate(self.pairs):
+            count = len(pairs) - self.shared[k] + self.hits_needed[k]
+            chosen.append(pairs[np.argsort(seen[pairs], kind="stable")[:count]])
+            owners.append(np.full(count, k))
+        pairs, owner = np.concatenate(chosen), np.concatenate(owners)
+        order = np.argsort(pairs, kind="stable")
+        self.owners = owner[order]
+        self.begins = np.searchsorted(pairs[order], np.arange(len(self.codes) + 1))
+
+    def hits(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The words of a text by number (-1: in no item), and where it holds
+        which pair."""
         found = np.array([self.ids.get(w, -1) for w in words_of(text)], np.int64)
-        out = []
-        for size, (keys, numbers) in self.codes.items():
-            count = len(found) - size + 1
-            if count < 1:
-                continue
-            run = [found[k:k + count] for k in range(size)]
-            at = np.flatnonzero(np.minimum.reduce(run) >= 0)
-            code = self._code([part[at] for part in run])
-            place = np.minimum(np.searchsorted(keys, code), len(keys) - 1)
-            same = keys[place] == code
-            out += zip(at[same].tolist(), numbers[place[same]].tolist())
-        return found, out
+        at, code = self._pairs(found)
+        if self.single:
+            alone = np.flatnonzero(found >= 0)
+            at, code = np.append(at, alone), np.append(code, self._alone(found[alone]))
+        place = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
+        same = self.codes[place] == code
+        return found, at[same], place[same]
+
+    def candidates(self, held: np.ndarray) -> np.ndarray:
+        """The items of which a text with the distinct pairs ``held`` may have a copy."""
+        counts = self.begins[held + 1] - self.begins[held]
+        before = np.cumsum(counts) - counts
+        owners = self.owners[np.repeat(self.begins[held] - before, counts) + np.arange(counts.sum())]
+        items, hits = np.unique(owners, return_counts=True)
+        return items[hits >= self.hits_needed[items]]
 
     def matches(self, text: str | None) -> Iterator[tuple[int, int, int, int]]:
         """``(item, score, item words, end)`` of the best copy of each item."""
-        found, hits = self.hits(text)
-        near: dict[int, set[int]] = defaultdict(set)
-        for at, run in hits:
-            for item, place in self.places[run]:
-                near[item].add(at - place)
-        for item, begins in near.items():
-            words = self.words[item]
-            size, margin = len(words), len(words) // 2 + 1
-            best, end, reach = 0, 0, None
+        found, at, pair = self.hits(text)
+        held = np.unique(pair)
+        for k in self.candidates(held).tolist():
+            own, size, least, shared = self.pairs[k], len(self.words[k]), int(self.least[k]), int(self.shared[k])
+            if np.count_nonzero(held[np.minimum(np.searchsorted(held, own), len(held) - 1)] == own) < shared:
+                continue
+            # A copy is at most ``reach`` words long and has ``shared`` pairs within them.
+            reach = 2 * size - least
+            places = at[np.isin(pair, own)]
+            first, last = places[:len(places) - shared + 1], places[shared - 1:]
+            close = last - first < reach
+            best, end = 0, 0
             spans: list[list[int]] = []
-            for begin in sorted(begins):
-                if reach is not None and begin - margin <= reach:
-                    spans[-1][1] = reach = begin + size + margin
+            for low, high in zip((last[close] + 1 - reach).tolist(), (first[close] + reach).tolist()):
+                if spans and low <= spans[-1][1]:
+                    spans[-1][1] = high
                 else:
-                    spans.append([max(begin - margin, 0), reach := begin + size + margin])
+                    spans.append([max(low, 0), high])
             for low, high in spans:
-                score, at = alignment(words, found[low:high])
+                score, stop = alignment(self.words[k], found[low:high])
                 if score > best:
-                    best, end = score, low + at
-            if best >= min(max(LEAST_SHARE * size, LEAST_SCORE), size):
-                yield item, best, size, end
+                    best, end = score, low + stop
+            if best >= least:
+                yield self.names[k], best, size, end
 
 
 def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
@@ -178,22 +179,23 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
         "item_id is not null and text is not null").distinct()
     for block in _blocks(asked):
         held = Items(block)
-        if not held.runs:
+        if not held.names:
             continue
         sent = spark.sparkContext.broadcast(held)
 
         def count(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            seen: dict[int, int] = defaultdict(int)
+            seen = np.zeros(len(sent.value.codes), np.int64)
             for batch in batches:
                 for text in batch.column(0):
-                    for _, run in sent.value.hits(text.as_py())[1]:
-                        seen[run] += 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(seen), pa.int64()), pa.array(list(seen.values()), pa.int64())],
-                names=["run", "n"])
-
-        seen = texts.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n"))
-        held.shorten(dict(map(tuple, seen.collect())))  # at most as many rows as the block has runs
+                    np.add.at(seen, sent.value.hits(text.as_py())[2], 1)
+            pairs = np.flatnonzero(seen)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(seen[pairs])], names=["pair", "n"])
+
+        seen = np.zeros(len(held.codes), np.int64)
+        counts = texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n"))
+        for pair, n in counts.collect():  # at most as many rows as the block has pairs
+            seen[pair] = n
+        held.choose(seen)
         rare = spark.sparkContext.broadcast(held)
 
         def match(batches: Iterator[pa.RecordBatch], rare=rare) -> Iterator[pa.RecordBatch]:

@@ -113,6 +113,38 @@ def test_edited_benchmark_copies(spark, none):
     assert decontaminate.contaminated(none, items).count() == 0
 
 
+@pytest.mark.parametrize("beside", [0, 1, 3])
+def test_copies_with_every_fifth_word_changed(spark, beside):
+    """Exact copies in other documents don't hide an edited one."""
+    item = [f"w{i}" for i in range(40)]
+    edited = " ".join("changed" if i % 5 == 2 else w for i, w in enumerate(item))
+    rows = [(0, f"{prose(23, 50)} {edited} {prose(24, 50)}")] + [(i + 1, " ".join(item)) for i in range(beside)]
+    out = decontaminate.contaminated(spark.createDataFrame(rows, "doc_id long, text string"),
+                                     spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert {r.doc_id: r.score for r in out.collect()} == {0: 24} | {i + 1: 40 for i in range(beside)}
+
+
+def test_no_alignment_is_lost_by_the_lookup():
+    """Random edits around the least score give what aligning everything gives."""
+    draw = random.Random(5)
+    items = [(n, prose(100 + n, n)) for n in (1, 2, 5, 7, 12, 13, 30, 31)]
+    held = decontaminate.Items(items)
+    held.choose(np.array([draw.randrange(3) for _ in held.codes]))
+    copies = 0
+    for _ in range(400):
+        n, item = draw.choice(items)
+        rate = draw.choice([0, 0.1, 0.2, 0.3])
+        words = [out for w in item.split() for out in
+                 (draw.choice([[], ["other"], [w, "more"]]) if draw.random() < rate else [w])]
+        text = f"{prose(draw.random(), 20)} {' '.join(words)} {prose(draw.random(), 20)}"
+        found = np.array([held.ids.get(w, -1) for w in decontaminate.words_of(text)])
+        scores = {name: decontaminate.alignment(words, found)[0] for name, words in zip(held.names, held.words)}
+        want = {k: s for k, s in scores.items() if s >= min(max(k / 2, 6), k)}
+        assert {name: score for name, score, _, _ in held.matches(text)} == want
+        copies += len(want)
+    assert copies > 200
+
+
 def test_mix_stays_within_a_block_of_its_shares(spark, none):
     shares = {"a": 5, "b": 3, "c": 2, mixing.REST: 1}
     slots = mixing.schedule(shares)
