@@ -91,6 +91,18 @@ def test_repeated_lines_go_once(spark, none):
     assert line_dedup.without_repeated_lines(none).count() == 0
 
 
+def test_lines_of_ordinary_length_match_with_an_edit(spark):
+    """One other character, or one other word, in lines of 50 to 90 characters."""
+    rows = []
+    for size, old in ((50, 1), (60, 1), (75, 1), (90, 1), (75, 3), (90, 5)):
+        line = prose(size + old, 30)[:size - 1] + "."
+        at = size // 2
+        near = line[:at] + "#" * old + line[at + old:]
+        rows += [(len(rows), line), (len(rows) + 1, near)]
+    out = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in out} == {i: i % 2 for i in range(len(rows))}
+
+
 def test_similar_lines_meet_in_a_mixed_band():
     """Two alike lines are compared though their band's other lines are like neither."""
     keys = np.full(5, 9, np.uint64)
