@@ -103,6 +103,12 @@ def test_lines_of_ordinary_length_match_with_an_edit(spark):
     assert {r.doc_id: r.n_removed for r in out} == {i: i % 2 for i in range(len(rows))}
 
 
+def test_lines_of_few_words_go_too(spark):
+    rows = [(1, "All rights reserved.\n保留所有权利。\nyes"), (2, "one\n  All rights reserved.\nyes"), (3, "保留所有权利。\n\n")]
+    out = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in out} == {1: rows[0][1], 2: "one\nyes", 3: "\n"}
+
+
 def test_similar_lines_meet_in_a_mixed_band():
     """Two alike lines are compared though their band's other lines are like neither."""
     keys = np.full(5, 9, np.uint64)
