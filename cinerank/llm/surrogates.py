@@ -1,7 +1,8 @@
 """Replacing personal data in texts by surrogates of the same kind.
 
 E-mail and network addresses, telephone, card and insurance numbers, secrets
-and titled names are found by pattern.  Each value gets a surrogate derived from
+and titled names are found by pattern; the parts of such a name are then replaced
+wherever its document repeats them, with or without a title.  Each value gets a surrogate derived from
 it with a secret key: the same value is replaced in the same way everywhere, and
 without the key the original cannot be recovered.  Surrogates keep the format,
 and names keep their gender and script.
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import re
 import secrets
+from bisect import bisect_left
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -50,7 +52,7 @@ _NAME = r"[^\W\d_a-zß-öø-ÿа-я][^\W\d_]+(?:-[^\W\d_]+)?"
 _TITLE = "|".join(re.escape(t) for names in TITLES.values() for t in names)
 PATTERNS = {
     "email": r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}",
-    "secret": r"(?:(?<=password)|(?<=passwd)|(?<=secret)|(?<=token)|(?<=api_key)|(?<=apikey))"
+    "secret": r"(?i:(?<=password)|(?<=passwd)|(?<=secret)|(?<=token)|(?<=api_key)|(?<=apikey))"
               r"(?P<lead>\s?[=:]\s?[\"']?)[^\s\"',;]{6,}",
     "access": r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
@@ -62,7 +64,7 @@ PATTERNS = {
 }
 _FIND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 #: Every entity holds one of these, and few texts do.
-_HINT = re.compile(rf"[@\d]|(?:password|passwd|secret|token|api_?key)\s?[=:]|\b(?:{_TITLE})\b")
+_HINT = re.compile(rf"[@\d]|(?i:password|passwd|secret|token|api_?key)\s?[=:]|\b(?:{_TITLE})\b")
 
 
 def entities(text: str | None) -> Iterator[tuple[int, int, str, str]]:
@@ -70,10 +72,41 @@ def entities(text: str | None) -> Iterator[tuple[int, int, str, str]]:
 
     ``value`` is the form that all spellings of one entity share: digits without
     separators, addresses in lower case, names without capitals inside.  A name gives
-    a value per part.
+    a value per part, and so does each capitalized repeat of a part.
     """
     if not text or not _HINT.search(text):
         return
+    found = list(_patterned(text))
+    names: dict[str, list[tuple[int, str, str]]] = {}
+    for start, _, kind, value in found:
+        if kind.startswith(("first", "last")):
+            # Half of a double name stands for the whole.
+            for part in {value.lower(), *value.lower().split("-")}:
+                names.setdefault(part, []).append((start, kind, value))
+    if names:
+        found = sorted(found + list(_repeats(text, found, names)))
+    yield from found
+
+
+def _repeats(text: str, found: list[tuple[int, int, str, str]],
+             names: dict[str, list[tuple[int, str, str]]]) -> Iterator[tuple[int, int, str, str]]:
+    """Parts of ``names`` outside of what is ``found``.  Of several people with
+    one name the last one mentioned before is meant."""
+    parts = "|".join(re.escape(n) for n in sorted(names, key=len, reverse=True))
+    at = 0
+    for m in re.finditer(rf"\b(?:{parts})\b", text, re.IGNORECASE):
+        while at < len(found) and found[at][1] <= m.start():
+            at += 1
+        if not m[0][0].isupper() or at < len(found) and found[at][0] < m.end():
+            continue
+        people = names.get(m[0].lower())
+        if people:
+            place = bisect_left(people, m.start(), key=lambda person: person[0])
+            yield m.start(), m.end(), *people[max(place - 1, 0)][1:]
+
+
+def _patterned(text: str) -> Iterator[tuple[int, int, str, str]]:
+    """The entities that a pattern tells."""
     for m in _FIND.finditer(text):
         kind, start = m.lastgroup, m.start()
         kind = next(k for k in PATTERNS if m[k] is not None)

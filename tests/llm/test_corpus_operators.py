@@ -202,6 +202,22 @@ def test_surrogates_keep_identity_and_format(spark):
     assert len(set(new)) == len(new)
 
 
+def test_repeated_names_and_capital_labels_are_replaced():
+    """The people and secrets are made up for the test."""
+    text = "Smith wrote. Mrs. Anna Smith called. Smith said ANNA, not the smith or Smithson, asked Mr. Smith. Smith's reply"
+    new, count = surrogates.rewrite(text, b"k", {})
+    first, last = new.split("Mrs. ")[1].split()[:2]
+    him = new.split("Mr. ")[1].split(".")[0]
+    assert new == (f"{last} wrote. Mrs. {first} {last} called. {last} said {first.upper()}, not the smith or Smithson, "
+                   f"asked Mr. {him}. {him}'s reply") and count == 7
+    assert not {"Anna", "Smith"} & {first, last, him}
+    double = surrogates.rewrite("Ms Berg-Stone left. Stone and Berg-Stone", b"k", {})[0].split()
+    assert double[1] == double[3] == double[5] != "Stone"
+    for label in ("PASSWORD=", "API_KEY=", "Token: ", "password="):
+        new, count = surrogates.rewrite(f"{label}hunter2xyz", b"k", {})
+        assert count == 1 and new.startswith(label) and "hunter2xyz" not in new
+
+
 def test_only_maximal_conversations_stay(spark):
     said = ["hi", "hello", "how", None, "bye"]
     rows = [(c, t, "user", said[t]) for c, n in ((1, 2), (2, 5), (3, 5), (4, 3)) for t in range(n)]
