@@ -91,6 +91,15 @@ def test_repeated_lines_go_once(spark, none):
     assert line_dedup.without_repeated_lines(none).count() == 0
 
 
+def test_long_lines_odd_rows_and_clashing_columns(spark):
+    long = prose(13, 40_000)
+    rows = [(1, long, "a"), (2, long.replace("o", "O"), "b"), (2, long, "c"), (None, long, "d"), (3, None, None), (3, "\n\n", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _gone string")
+    out = {(r.doc_id, r._gone): (r.text, r.n_removed) for r in line_dedup.without_repeated_lines(docs.unionByName(
+        docs.select("doc_id", "text", "_gone").where("false"))).collect()}
+    assert out == {(1, "a"): ("", 1), (2, "b"): ("", 1), (2, "c"): ("", 1), (None, "d"): (long, 0), (3, None): ("\n\n", 0)}
+
+
 def test_lines_of_ordinary_length_match_with_an_edit(spark):
     """One other character, or one other word, in lines of 50 to 90 characters."""
     rows = []
@@ -109,15 +118,45 @@ def test_lines_of_few_words_go_too(spark):
     assert {r.doc_id: r.text for r in out} == {1: rows[0][1], 2: "one\nyes", 3: "\n"}
 
 
-def test_similar_lines_meet_in_a_mixed_band():
-    """Two alike lines are compared though their band's other lines are like neither."""
-    keys = np.full(5, 9, np.uint64)
-    lines = np.arange(5)
-    table = pa.table({"range": [0, 0], "keys": [keys[:3].tobytes(), keys[3:].tobytes()],
-                      "lines": [lines[:3].tobytes(), lines[3:].tobytes()], "a": [b"", b""], "b": [b"", b""]})
-    found = {(r["a"], r["b"]) for r in line_dedup._gather(table).to_pylist()}
-    assert found == {(i, j) for j in range(5) for i in range(j)}
-    assert line_dedup._gather(table.slice(0, 0)).num_rows == 0
+def template_lines(n):
+    """Variants of one made-up notice, most of them alike only to some others."""
+    draw = random.Random(31)
+    words = [prose(32 + i, 1)[::-1] + str(i) for i in range(200)]
+    notice = [draw.choice(words) for _ in range(14)]
+    return sorted({" ".join(draw.choice(words) if draw.random() < 0.12 else w for w in notice) for _ in range(n)})
+
+
+def alike_pairs(lines):
+    sets = [{line[i:i + 5] for i in range(len(line) - 4)} for line in lines]
+    owners = {}
+    for i, own in enumerate(sets):
+        for shingle in own:
+            owners.setdefault(shingle, []).append(i)
+    for i, own in enumerate(sets):
+        both = Counter(j for shingle in own for j in owners[shingle] if j < i)
+        yield from ((j, i) for j, n in both.items() if n >= 0.8 * (len(own) + len(sets[j]) - n))
+
+
+def test_thousands_of_template_lines_lose_no_link(spark):
+    """Groups as all pairs give them, in one task and in blocks."""
+    lines = template_lines(2000)
+    pairs = list(alike_pairs(lines))
+    near = {i: {i} for i in range(len(lines))}  # each line's group
+    for a, b in pairs:
+        if near[a] is not near[b]:
+            near[a] |= near[b]
+            near |= dict.fromkeys(near[b], near[a])
+    label = [min(near[i]) for i in range(len(lines))]
+    rows = spark.createDataFrame([(7, i, line) for i, line in enumerate(lines)], "component long, line long, words string")
+    for group_lines in (800, line_dedup.GROUP_LINES):
+        exact = {r.node: r.component for r in connected_components(line_dedup.alike_links(rows, group_lines)).collect()}
+        assert [exact.get(i, i) for i in range(len(lines))] == label
+    docs = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "doc_id long, text string")
+    keys = {line_dedup.line_key(line): i for i, line in enumerate(lines)}
+    maybe = {keys[r.node]: r.component for r in connected_components(line_dedup.candidate_links(docs)).collect()}
+    joined = sum(maybe.get(a, a) == maybe.get(b, -1) for a, b in pairs)
+    assert len(pairs) > 1500 and joined >= 0.99 * len(pairs)
+    assert line_dedup.repeated_lines(docs).count() >= 0.99 * (len(lines) - len(set(label)))
 
 
 def test_edited_benchmark_copies(spark, none):
