@@ -219,6 +219,7 @@ def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_uncontaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no test item."""
+    """The documents that hold no test item; all their columns stay."""
     gone = stored(contaminated(docs, items).select(F.col("doc_id").alias("_copied")).distinct(), "contaminated")
-    return docs.join(small_side(gone), docs["doc_id"] == F.col("_copied"), "left_anti")
+    rows = docs.select(F.struct("*").alias("_row"))
+    return rows.join(small_side(gone), F.col("_row.doc_id") == F.col("_copied"), "left_anti").select("_row.*")

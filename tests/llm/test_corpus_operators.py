@@ -12,6 +12,7 @@ from math import log10
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from cinerank.llm import (chat, decontaminate, line_dedup, lm_scoring, mixing, quality, simhash, surrogates,
@@ -216,6 +217,23 @@ def test_mix_stays_within_a_block_of_its_shares(spark, none):
     assert mixing.interleave(none).count() == 0
 
 
+@pytest.mark.parametrize("sizes", [[60] * 2000, [3000, 900, 400] + [70] * 1500 + [5] * 700])
+def test_every_one_of_many_sources_keeps_its_share(spark, monkeypatch, sizes):
+    """Counts after every slot, for sources too small for a slot in each period."""
+    monkeypatch.setattr(mixing, "BLOCK_DOCUMENTS", 1)
+    docs = spark.createDataFrame([(i, n) for i, n in enumerate(sizes)], "s long, n long").select(
+        F.explode(F.sequence(F.lit(1).cast("long"), "n")).alias("doc_id"), F.when(F.col("s") > 0, F.concat(F.lit("s"), "s")).alias("source"))
+    streams, shares = mixing.tempered_streams(docs)
+    members = Counter(r.stream for r in streams.collect())
+    out = mixing.interleave(docs).groupBy("source", "mix_stream").agg(F.sort_array(F.collect_list("mix_slot")).alias("slots")).collect()
+    assert sorted(len(r.slots) for r in out) == sorted(sizes) and len({t for r in out for t in r.slots}) == sum(sizes)
+    for r in out:
+        share = shares[r.mix_stream] / sum(shares.values()) / members[r.mix_stream]
+        at, n = np.array(r.slots), np.arange(len(r.slots))
+        # Just before and just after each of its slots, the source is farthest from its share.
+        assert (np.abs(at * share - n) < 1).all() and (np.abs((at + 1) * share - n - 1) < 1).all()
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a/ b", "<p>é"), (2, None, "<p>é"), (3, "u", None), (4, "v", ""), (5, "w", "x" * 300_000)]
     paths = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"file://{tmp_path}/w")
@@ -298,3 +316,27 @@ def test_quality_rules(docs, none):
     rows = {r.doc_id: r for r in quality.quality_verdicts(docs).collect()}
     assert len(rows) == docs.count() and not rows[5].kept and rows[5].base_failed
     assert quality.quality_verdicts(none).count() == 0
+
+
+def sentences(draw, n):
+    """Made-up prose with an order: small words stand between longer ones."""
+    out = []
+    for _ in range(n):
+        words = [w for _ in range(draw.randrange(2, 5)) for w in (
+            draw.choice(("the", "a", "this")), draw.choice(WORDS), draw.choice(("of", "is", "and")), draw.choice(WORDS) + draw.choice(("", ",")))]
+        out.append(" ".join(words).capitalize() + ".")
+    return " ".join(out)
+
+
+def test_words_in_no_order_are_rejected(spark):
+    draw = random.Random(41)
+    rows = [(i, sentences(draw, 25), "xx" if i % 2 else None) for i in range(300)]
+    for i in range(0, 20):
+        words = rows[i][1].split()
+        draw.shuffle(words)
+        rows.append((1000 + i, " ".join(words), rows[i][2]))
+    rows += [(2000, sentences(draw, 25).upper(), "xx"), (None, "short", "xx"), (2001, None, "yy")]
+    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, lang string, _rejected long")
+    kept = {r.doc_id for r in quality.keep_good(docs).collect()}
+    assert len(kept & set(range(300))) >= 297 and not {2000, 2001} & kept and None in kept
+    assert len(kept & set(range(1000, 1020))) <= 2
