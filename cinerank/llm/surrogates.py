@@ -1,15 +1,17 @@
 """Replacing personal data in texts by surrogates of the same kind.
 
-E-mail and network addresses, telephone, card and insurance numbers, secrets
-and titled names are found by pattern; the parts of such a name are then replaced
-wherever its document repeats them, with or without a title.  Each value gets a surrogate derived from
-it with a secret key: the same value is replaced in the same way everywhere, and
-without the key the original cannot be recovered.  Surrogates keep the format,
-and names keep their gender and script.
-
-Two different values must not get the same surrogate, and a surrogate must not
-be a value that occurs in the texts.  The distinct values of the corpus are
-checked for that; those that clash are derived again until none does.
+E-mail and network addresses, telephone, card, account and insurance numbers,
+secrets and names are found by pattern.  A name is told by a title or a common first
+name; its parts are then replaced wherever its document repeats them.  Each value
+gets a surrogate derived from it with a secret key: the same value is replaced in the
+same way everywhere, and without the key the original cannot be recovered.
+Surrogates keep the format, and names keep their gender and script.
+
+Two different values must not get the same surrogate.  Numbers, addresses and
+secrets are permuted within all values of their format, so they can't clash, however
+many of them occur.  Names and values with unusual letters are checked over the whole
+corpus, also against the values that occur in it; those that clash are derived again,
+each time from more choices, until none does.
 """
 
 from __future__ import annotations
@@ -30,6 +32,18 @@ from cinerank.llm.work import documents, small_side, stored
 TITLES = {
     "f": ["Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа", "г-жа"],
     "m": ["Mr", "Sir", "Herr", "Monsieur", "Señor", "Sr", "господин", "г-н"],
+    "n": ["Dr", "Prof", "Professor", "Doctor", "доктор", "профессор"],
+}
+#: Common first names, which tell a name without a title.
+GIVEN_NAMES = {
+    "f": ["Alice", "Amanda", "Amy", "Andrea", "Angela", "Anna", "Anne", "Barbara", "Carmen", "Carol", "Catherine",
+          "Charlotte", "Christine", "Deborah", "Elizabeth", "Emily", "Emma", "Helen", "Isabelle", "Jane", "Jennifer",
+          "Jessica", "Karen", "Katharina", "Laura", "Linda", "Lisa", "Lucy", "Margaret", "Maria", "Marie", "Mary",
+          "Michelle", "Nancy", "Patricia", "Rachel", "Rebecca", "Sabine", "Sandra", "Sarah", "Sophie", "Susan"],
+    "m": ["Alexander", "Andrew", "Anthony", "Antonio", "Benjamin", "Brian", "Carlos", "Charles", "Christopher", "Daniel",
+          "David", "Edward", "François", "Frank", "George", "Hans", "Henry", "Jack", "James", "Jean", "John", "Jose",
+          "Joseph", "Juan", "Kevin", "Klaus", "Luis", "Manuel", "Michael", "Patrick", "Peter", "Philippe", "Pierre",
+          "Richard", "Robert", "Stefan", "Steven", "Thomas", "Timothy", "William", "Wolfgang"],
 }
 #: First names by script and gender.
 FIRST_NAMES = {
@@ -39,6 +53,8 @@ FIRST_NAMES = {
                      "Karl", "Leo", "Martin", "Noel", "Oscar", "Paul", "Robert", "Simon", "Tomas", "Victor"],
     ("cyrillic", "f"): ["Анна", "Вера", "Галина", "Дарья", "Елена", "Зоя", "Ирина", "Лидия", "Мария", "Нина"],
     ("cyrillic", "m"): ["Антон", "Борис", "Виктор", "Глеб", "Денис", "Егор", "Иван", "Кирилл", "Лев", "Павел"],
+    ("latin", "n"): ["Alex", "Andy", "Charlie", "Chris", "Jo", "Kim", "Mika", "Noa", "Robin", "Sascha"],
+    ("cyrillic", "n"): ["Валя", "Женя", "Саша", "Шура"],
 }
 #: Syllables that family names are made of, and the endings that close them.
 SYLLABLES = {"latin": ["ba", "den", "fal", "gor", "hol", "kam", "lin", "mar", "nor", "pel", "ros", "sten",
@@ -46,25 +62,32 @@ SYLLABLES = {"latin": ["ba", "den", "fal", "gor", "hol", "kam", "lin", "mar", "n
              "cyrillic": ["ба", "вол", "гор", "дем", "жар", "зим", "кор", "лан", "мир", "нов", "пет", "род",
                           "сол", "тар", "фед", "чер"]}
 ENDINGS = {("latin", "f"): ["er", "man", "sen", "ton"], ("latin", "m"): ["er", "man", "sen", "ton"],
-           ("cyrillic", "f"): ["ова", "ева", "ина"], ("cyrillic", "m"): ["ов", "ев", "ин"]}
+           ("latin", "n"): ["er", "man", "sen", "ton"], ("cyrillic", "f"): ["ова", "ева", "ина"],
+           ("cyrillic", "m"): ["ов", "ев", "ин"], ("cyrillic", "n"): ["енко", "ян", "их"]}
 
 _NAME = r"[^\W\d_a-zß-öø-ÿа-я][^\W\d_]+(?:-[^\W\d_]+)?"
 _TITLE = "|".join(re.escape(t) for names in TITLES.values() for t in names)
+_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+#: Labels of secrets, with what may follow in the same word.
+_LABEL = r"(?:password|passwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key)(?:[_-][a-z]+)*"
 PATTERNS = {
     "email": r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}",
-    "secret": r"(?i:(?<=password)|(?<=passwd)|(?<=secret)|(?<=token)|(?<=api_key)|(?<=apikey))"
-              r"(?P<lead>\s?[=:]\s?[\"']?)[^\s\"',;]{6,}",
+    "secret": rf"(?P<lead>(?i:{_LABEL})[\"']?\s?[=:]\s?[\"']?)[^\s\"',;]{{6,}}",
     "access": r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
+    "ip6": r"(?<![\w:])(?=[\da-fA-F:]*\d)(?:(?:[\da-fA-F]{1,4}:){7}[\da-fA-F]{1,4}"
+           r"|(?:[\da-fA-F]{1,4}:){1,6}(?::[\da-fA-F]{1,4}){1,6})(?![\w:])",
+    "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?\b",
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w.+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{2,4}\)[ .-]?|\d{3}[ .-])"
              r"\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)",
     "name": rf"\b(?P<title>{_TITLE})\b(?P<gap>\.?[ ])(?P<first>{_NAME}[ ])?(?P<last>{_NAME})",
+    "person": rf"\b(?P<given>{_GIVEN})[ ](?P<family>{_NAME})",
 }
 _FIND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 #: Every entity holds one of these, and few texts do.
-_HINT = re.compile(rf"[@\d]|(?i:password|passwd|secret|token|api_?key)\s?[=:]|\b(?:{_TITLE})\b")
+_HINT = re.compile(rf"[@\d]|(?i:{_LABEL})[\"']?\s?[=:]|\b(?:{_TITLE}|{_GIVEN})\b")
 
 
 def entities(text: str | None) -> Iterator[tuple[int, int, str, str]]:
@@ -111,11 +134,16 @@ def _patterned(text: str) -> Iterator[tuple[int, int, str, str]]:
         kind, start = m.lastgroup, m.start()
         kind = next(k for k in PATTERNS if m[k] is not None)
         if kind == "name":
-            gender = "f" if m["title"] in TITLES["f"] else "m"
+            gender = next(g for g, titles in TITLES.items() if m["title"] in titles)
             if m["first"]:
                 yield m.start("first"), m.end("first") - 1, f"first-{gender}", m["first"][:-1].capitalize()
             yield m.start("last"), m.end("last"), f"last-{gender}", m["last"].capitalize()
             continue
+        if kind == "person":
+            gender = "f" if m["given"] in GIVEN_NAMES["f"] else "m"
+            yield m.start("given"), m.end("given"), f"first-{gender}", m["given"]
+            yield m.start("family"), m.end("family"), f"last-{gender}", m["family"].capitalize()
+            continue
         if kind == "secret":
             start = m.end("lead")
         value = text[start:m.end()]
@@ -126,7 +154,9 @@ def _patterned(text: str) -> Iterator[tuple[int, int, str, str]]:
             value = digits
         elif kind in ("card", "ssn"):
             value = re.sub(r"\D", "", value)
-        elif kind == "email":
+        elif kind == "iban":
+            value = value.replace(" ", "")
+        elif kind in ("email", "ip6"):
             value = value.lower()
         yield start, m.end(), kind, value
 
@@ -141,15 +171,53 @@ def _numbers(key: bytes, *parts: object) -> Iterator[int]:
         block += 1
 
 
-def _alike(text: str, numbers: Iterator[int]) -> str:
-    """Other characters of the same classes: digits, capital and small letters."""
-    letters = "abcdef" if re.fullmatch(r"[0-9a-f]+", text) else "abcdefghijklmnopqrstuvwxyz"
+def permuted(key: bytes, name: str, places: list[int], sizes: list[int]) -> list[int]:
+    """Other digits for ``places``, each below its size.
+
+    This is a keyed permutation of all such lists without a fixed point: different
+    lists get different results, and none stays as it is.  The list is read as
+    one number, which a Feistel network shuffles, moves one on and shuffles back.
+    """
+    total = value = 0
+    for place, size in zip(places, sizes):
+        total, value = (total or 1) * size, value * size + place
+    half = max((total - 1).bit_length() + 1 >> 1, 1)
+    low = (1 << half) - 1
+
+    def mixed(number: int, turn: int) -> int:
+        data = blake2b(f"{name} {total} {turn} {number}".encode("utf-8", "surrogatepass"), key=key, digest_size=32)
+        return int.from_bytes(data.digest() * (half // 256 + 1)) & low
+
+    def shuffled(number: int, turns: range) -> int:
+        while True:  # again until the number is in range
+            left, right = number >> half, number & low
+            for turn in turns:
+                left, right = right, left ^ mixed(right, turn)
+            number = right << half | left  # swapped, so that the turns in reverse undo it
+            if number < total:
+                return number
+
+    if total > 1:
+        value = shuffled((shuffled(value, range(8)) + 1) % total, range(7, -1, -1))
     out = []
-    for c in text:
-        n = next(numbers)
-        out.append(str(n % 10) if c.isdigit() else letters[n % len(letters)].upper() if c.isupper()
-                   else letters[n % len(letters)] if c.isalpha() else c)
-    return "".join(out)
+    for size in reversed(sizes):
+        value, place = divmod(value, size)
+        out.append(place)
+    return out[::-1]
+
+
+_CLASSES = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+
+
+def _alike(key: bytes, kind: str, text: str, classes: tuple[str, ...] = _CLASSES) -> str:
+    """Other characters of the same classes: digits, capital and small letters.
+    Unusual letters give usual ones, and choose a permutation of their own."""
+    own = [next((c for c in classes if char in c), _CLASSES[1 + char.isupper()] if char.isalpha() else "") for char in text]
+    places = [c.index(char) if char in c else ord(char) % len(c) for char, c in zip(text, own) if c]
+    odd = "".join(char for char, c in zip(text, own) if char not in c)
+    shape = "".join(str(classes.index(c)) if c in classes else char for char, c in zip(text, own))
+    new = iter(permuted(key, f"{kind} {shape} {odd}", places, [len(c) for c in own if c]))
+    return "".join(c[next(new)] if c else char for char, c in zip(text, own))
 
 
 def _luhn(digits: str) -> int:
@@ -160,23 +228,31 @@ def _luhn(digits: str) -> int:
 
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """The replacement of ``value`` (as :func:`entities` gives it)."""
-    numbers = _numbers(key, kind, value, attempt)
     if kind == "email":
         user, _, host = value.partition("@")
-        label, ending = host.split(".")[-2:]
+        ending = host.rpartition(".")[2]
         ending = ending if ending in ("com", "net", "org") else "com"
-        host = _alike(label, _numbers(key, "host", host))
-        return f"{_alike(user, numbers)}@{host}.example.{ending}"
+        return f"{_alike(key, kind, user)}{_more(key, value, attempt)}@{_alike(key, 'host', host)}.example.{ending}"
     if kind == "ip":
-        ranges = {1: (1, 9), 2: (11, 89), 3: (128, 95)}
-        return ".".join(str(low + next(numbers) % span) for low, span in (ranges[len(p)] for p in value.split(".")))
+        ranges = {1: (0, 10), 2: (10, 90), 3: (100, 156)}
+        parts = [(int(part), *ranges[len(part)]) for part in value.split(".")]
+        new = permuted(key, f"ip {[low for _, low, _ in parts]}", [n - low for n, low, _ in parts],
+                       [size for *_, size in parts])
+        return ".".join(str(n + low) for n, (_, low, _) in zip(new, parts))
+    if kind == "ip6":
+        return _alike(key, kind, value, ("0123456789abcdef",))
+    if kind == "iban":
+        new = _alike(key, kind + value[:2], value[4:])
+        number = int("".join(str(int(c, 36)) for c in new + value[:2] + "00"))
+        return f"{value[:2]}{98 - number % 97:02}{new}"
     if kind == "access":
-        return value[:4] + _alike(value[4:], numbers)
+        return value[:4] + _alike(key, kind, value[4:])
     if kind == "card":
-        new = value[0] + _alike(value[1:], numbers)
-        return next(c for c in (new[:-1] + str(d) for d in range(10)) if _luhn(c) == _luhn(value))
+        new = value[0] + _alike(key, kind + value[0], value[1:-1])
+        return next(c for c in (new + str(d) for d in range(10)) if _luhn(c) == _luhn(value))
     if kind == "phone":
-        return value[:1] + _alike(value[1:], numbers)
+        return value[:1] + _alike(key, kind + value[:1], value[1:])
+    numbers = _numbers(key, kind, value, attempt)
     if kind.startswith(("first", "last")):
         script = "cyrillic" if re.search("[а-яё]", value.lower()) else "latin"
         part, gender = kind.split("-")
@@ -189,17 +265,28 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
             parts = [syllables[next(numbers) % len(syllables)] for _ in range(2 + attempt // 4)]
             name = "".join(parts) + last[next(numbers) % len(last)].lower()
         return name.capitalize()
-    return _alike(value, numbers)
+    return _alike(key, kind, value) + _more(key, value, attempt)
+
+
+def _more(key: bytes, value: str, attempt: int) -> str:
+    """Letters that tell apart what clashed before."""
+    numbers = _numbers(key, "more", value, attempt)
+    return "".join(_CLASSES[1][next(numbers) % 26] for _ in range(attempt))
+
+
+def may_clash(kind: str, value: str) -> bool:
+    """Whether a value's surrogate has to be checked against others."""
+    return kind.startswith(("first", "last")) or not value.isascii()
 
 
 def dressed(new: str, kind: str, old: str) -> str:
     """``new`` as ``old`` was written: the separators of a number, the capitals of a name."""
     if kind.startswith(("first", "last")):
         return new.upper() if old.isupper() else new
-    if kind not in ("card", "ssn", "phone"):
+    if kind not in ("card", "ssn", "phone", "iban"):
         return new
-    digits = iter(new)
-    return "".join(next(digits) if c.isdigit() else c for c in old)
+    characters = iter(new)
+    return "".join(next(characters) if c.isalnum() else c for c in old)
 
 
 def rewrite(text: str | None, key: bytes, attempts: dict[tuple[str, str], int]) -> tuple[str | None, int]:
@@ -218,7 +305,7 @@ VALUES = "doc_id long, kind string, value string"
 def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = {(doc.as_py(), kind, value) for doc, text in zip(*batch.columns)
-                 for _, _, kind, value in entities(text.as_py())}
+                 for _, _, kind, value in entities(text.as_py()) if may_clash(kind, value)}
         columns = list(zip(*found)) or [()] * 3
         yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string()),
                                           pa.array(columns[2], pa.string())], names=["doc_id", "kind", "value"])

@@ -249,14 +249,44 @@ def test_archives_round_trip(spark, tmp_path):
 def test_surrogates_keep_identity_and_format(spark):
     text = "Mail ann.b@firm.com, call +1 (988) 555-2485; card 4041-8949-7460-8795; Mrs. Anna Smith."
     rows = [(1, text), (2, "again ANN.B@firm.com and Mrs SMITH"), (3, "nothing here"), (4, None)]
-    out = {r.doc_id: r for r in surrogates.pseudonymized(spark.createDataFrame(rows, "doc_id long, text string"), b"k").collect()}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = {r.doc_id: r for r in surrogates.pseudonymized(docs, b"k").collect()}
     assert [out[i].n_replaced for i in (1, 2, 3, 4)] == [5, 2, 0, 0] and out[4].text is None
     mail = out[1].text.split()[1].rstrip(",")
     assert mail in out[2].text and mail != "ann.b@firm.com" and "Smith" not in out[1].text
-    ips = spark.createDataFrame([("ip", f"1.2.3.{i}") for i in range(10)] + [("last-f", w) for w in WORDS], "kind string, value string")
-    attempts = {(r.kind, r.value): r.attempt for r in surrogates.clashing_values(ips, b"k").collect()}
-    new = [(r.kind, surrogates.surrogate(b"k", *r, attempts.get(tuple(r), 0))) for r in ips.collect()]
+    names = spark.createDataFrame([("last-f", w) for w in WORDS] + [("first-n", w) for w in WORDS], "kind string, value string")
+    attempts = {(r.kind, r.value): r.attempt for r in surrogates.clashing_values(names, b"k").collect()}
+    new = [(r.kind, surrogates.surrogate(b"k", *r, attempts.get(tuple(r), 0))) for r in names.collect()]
     assert len(set(new)) == len(new)
+    assert surrogates.pseudonymized(docs.limit(0), b"k").count() == 0
+
+
+def test_values_of_a_full_format_get_distinct_surrogates():
+    """All addresses of four single digits occur, so only a permutation can tell them apart."""
+    old = [f"{a}.{b}.{c}.{d}" for a in range(10) for b in range(10) for c in range(10) for d in range(10)]
+    new = [surrogates.surrogate(b"k", "ip", v) for v in old]
+    assert sorted(new) == sorted(old) and not any(a == b for a, b in zip(old, new))
+    for kind, values in (("ssn", range(100_000_000, 100_002_000)), ("phone", range(4930123000, 4930125000)),
+                         ("card", range(4000_0000_0000_0000, 4000_0000_0000_2000)), ("secret", range(100_000, 102_000))):
+        found = {surrogates.surrogate(b"k", kind, str(v)) for v in values}
+        assert len(found) == 2000 and {len(f) for f in found} == {len(str(values[0]))}
+
+
+@pytest.mark.parametrize("before, value, after", [
+    ('{"password": "', "hunter2xyz", '"}'), ('"api_key": "', "q7x9w2k4", '"'), ('SECRET_KEY = "', "zz81kfo2", '"'),
+    ("aws_secret_access_key = ", "wJalrXU7ab", " end"), ("host ", "2001:db8:0:0:8:800:200c:417a", " up"), ("at ", "fe80::1ff:fe23:4567", "."),
+    ("pay DE", "89 3704 0044 0532 0130 00", " now"), ("Dr. ", "Anna Smith", " came"), ("Prof. ", "Miller", " left"), ("so ", "Susan Miller", " said")])
+def test_more_kinds_of_personal_data(before, value, after):
+    """Values made up for the test; a long text stands before them."""
+    new, count = surrogates.rewrite("word " * 50_000 + before + value + after, b"k", {})
+    new = new[250_000:]
+    assert count and new.startswith(before) and new.endswith(after)
+    inner = new[len(before):len(new) - len(after)]
+    assert inner != value and not set(value.split()) & set(inner.split()) - {"00"}
+    if "DE" in before:
+        digits = inner.replace(" ", "")
+        assert int(digits[2:] + "1314" + digits[:2]) % 97 == 1
+    assert surrogates.rewrite("at 12:30:45 the token was lost, secretly: nothing", b"k", {})[1] == 0
 
 
 def test_repeated_names_and_capital_labels_are_replaced():
