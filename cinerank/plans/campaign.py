@@ -453,6 +453,10 @@ def build_campaign(spark: SparkSession, data_dir: str, output_path: str | None =
     return result
 
 
+#: Stages that depend on the order of genre suggestions.
+AFTER_GENRE_ORDER = ("genre_recommendations", "wide_genre_recommendations", "recommendation_exclusions",
+                     "actor_recommendations", "wide_actor_recommendations", "campaign_output")
+
 #: The campaign's tables for SQL users, and the stage that each one holds.
 NAMED_TABLES = {
     "movie_table": "rental_genre_facts",
@@ -503,8 +507,18 @@ def _campaign(spark: SparkSession, data_dir: str, **options) -> Campaign:
     return Campaign(RentalTables(spark, data_dir), CampaignOptions(**options))
 
 
-def rental_current_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _campaign(spark, data_dir).rental_current
+def stored_campaign(spark: SparkSession, data_dir: str, as_of=None, most_popular_first: bool = False) -> Campaign:
+    """The campaign with stored stages, so that its log is read once however many
+    stages a job uses; with ``as_of``, as it would have been at that moment.  Both
+    orders of genre suggestions share all other stages."""
+    tables, options = RentalTables(spark, data_dir), CampaignOptions()
+    store = stage_store(spark, data_dir, options, **({} if as_of is None else {"as_of": str(as_of)}))
+    current = None if as_of is None else rentals_as_of(tables.rental, as_of)
+    if not most_popular_first:
+        return Campaign(tables, options, stage=store.stage, current=current)
+    own = {name: f"{name}_popular" for name in AFTER_GENRE_ORDER}
+    return Campaign(tables, CampaignOptions(most_popular_first=True), current=current,
+                    stage=lambda name, build: store.stage(own.get(name, name), build))
 
 
 def rental_genre_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -524,11 +538,11 @@ def film_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _campaign(spark, data_dir).genre_recommendations
+    return stored_campaign(spark, data_dir).genre_recommendations
 
 
 def genre_recommendations_popular(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _campaign(spark, data_dir, most_popular_first=True).genre_recommendations
+    return stored_campaign(spark, data_dir, most_popular_first=True).genre_recommendations
 
 
 def top_genre_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -568,7 +582,7 @@ def top_actors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommendation_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _campaign(spark, data_dir).recommendation_exclusions
+    return stored_campaign(spark, data_dir).recommendation_exclusions
 
 
 def actor_film_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -576,7 +590,7 @@ def actor_film_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def actor_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _campaign(spark, data_dir).actor_recommendations
+    return stored_campaign(spark, data_dir).actor_recommendations
 
 
 def first_genre_message(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -592,11 +606,11 @@ def actor_message(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_genre_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _campaign(spark, data_dir).wide_genre_recommendations
+    return stored_campaign(spark, data_dir).wide_genre_recommendations
 
 
 def wide_actor_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _campaign(spark, data_dir).wide_actor_recommendations
+    return stored_campaign(spark, data_dir).wide_actor_recommendations
 
 
 def campaign_output(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -669,10 +683,7 @@ def rentals_as_of(rental: DataFrame, as_of) -> DataFrame:
 def campaign_as_of(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The campaign table as it would have been built at ``as_of``; the
     catalogue tables are used as they are now."""
-    tables, options = RentalTables(spark, data_dir), CampaignOptions()
-    store = stage_store(spark, data_dir, options, as_of=str(as_of))
-    return Campaign(tables, options, stage=store.stage,
-                    current=rentals_as_of(tables.rental, as_of)).campaign_output
+    return stored_campaign(spark, data_dir, as_of=as_of).campaign_output
 
 
 REASONS = ("single_genre", "null_first_genre", "no_genre_suggestion", "no_actor_suggestion")
@@ -705,6 +716,4 @@ def eligibility(c: Campaign) -> DataFrame:
 
 def campaign_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every customer: whether they reach the campaign table, and why not."""
-    options = CampaignOptions()
-    store = stage_store(spark, data_dir, options)
-    return eligibility(Campaign(RentalTables(spark, data_dir), options, stage=store.stage))
+    return eligibility(stored_campaign(spark, data_dir))
