@@ -86,8 +86,20 @@ PATTERNS = {
     "person": rf"\b(?P<given>{_GIVEN})[ ](?P<family>{_NAME})",
 }
 _FIND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
-#: Every entity holds one of these, and few texts do.
-_HINT = re.compile(rf"[@\d]|(?i:{_LABEL})[\"']?\s?[=:]|\b(?:{_TITLE}|{_GIVEN})\b")
+#: Every entity holds a digit or an @, a label of a secret, or a title or first name.
+_DIGIT = re.compile(r"[@\d]")
+_SECRET = re.compile(rf"(?i:{_LABEL})[\"']?\s?[=:]")
+_LABELS = ("password", "passwd", "secret", "token", "key")
+_INITIALS = "".join(sorted({name[0] for name in f"{_TITLE}|{_GIVEN}".split("|")}))
+_NAMED = re.compile(rf"\b(?=[{_INITIALS}])(?:{_TITLE}|{_GIVEN})\b")
+
+
+def may_hold_entities(text: str) -> bool:
+    """A quick test that most texts fail."""
+    if _DIGIT.search(text) or _NAMED.search(text):
+        return True
+    small = text.lower()
+    return any(label in small for label in _LABELS) and _SECRET.search(text) is not None
 
 
 def entities(text: str | None) -> Iterator[tuple[int, int, str, str]]:
@@ -97,7 +109,7 @@ def entities(text: str | None) -> Iterator[tuple[int, int, str, str]]:
     separators, addresses in lower case, names without capitals inside.  A name gives
     a value per part, and so does each capitalized repeat of a part.
     """
-    if not text or not _HINT.search(text):
+    if not text or not may_hold_entities(text):
         return
     found = list(_patterned(text))
     names: dict[str, list[tuple[int, str, str]]] = {}
