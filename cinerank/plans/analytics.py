@@ -17,6 +17,8 @@ from cinerank.operators.quality import hours_between
 from cinerank.operators.ranking import top_k_dense
 from cinerank.plans.campaign import Campaign, CampaignOptions, stage_store
 from cinerank.plans.rental_log import quarantine_reasons
+from cinerank.session import fresh_dir
+from cinerank.sources.store import publish
 from cinerank.sources.tables import RentalTables
 
 # The moment overdue rentals still out are measured against.
@@ -357,12 +359,16 @@ def _rated(rows: DataFrame, value: str, coarse: Column, score: str) -> DataFrame
 
 def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's latest rental, number of rentals and spend, each with a
-    score from 1 to 5 among all customers.  Equal values have equal scores."""
+    score from 1 to 5 among all customers.  Equal values have equal scores.
+
+    One row per customer is stored first, so the log is read once for all scores.
+    """
     t = RentalTables(spark, data_dir)
     rates = t.inventory.join(t.film.select("film_id", "rental_rate"), "film_id").select("inventory_id", "rental_rate")
     customers = (current_rentals(t.rental).join(rates, "inventory_id", "left").groupBy("customer_id")
                  .agg(F.max("rental_date").alias("last_rental"), F.count(F.lit(1)).alias("rentals"),
                       F.coalesce(F.sum("rental_rate"), F.lit(0)).cast("decimal(14,2)").alias("spend")))
+    customers = publish(customers, fresh_dir(spark, "cinerank", "customer_values"))
     minute = F.timestamp_diff("MINUTE", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("last_rental"))
     rated = _rated(customers, "last_rental", minute, "recency_score")
     rated = _rated(rated, "rentals", F.col("rentals"), "frequency_score")

@@ -424,13 +424,18 @@ class Campaign:
 STAGE_LOGIC = 2
 
 
+def campaign_fingerprint(spark: SparkSession, data_dir: str, options: CampaignOptions, **more) -> str:
+    """A short hash of the input files, the options and whatever else (``more``)
+    decides the campaign's results."""
+    return input_fingerprint(spark, RentalTables(spark, data_dir).input_paths(SOURCE_TABLES),
+                             asdict(options) | {"stage_logic": STAGE_LOGIC} | more)
+
+
 def stage_store(spark: SparkSession, data_dir: str, options: CampaignOptions, **more) -> StageStore:
     """Where the campaign's stages are stored: a folder below the cluster's shared
-    checkpoint location, named by a fingerprint of the input files, the options
-    and whatever else (``more``) decides the result."""
-    fp = input_fingerprint(spark, RentalTables(spark, data_dir).input_paths(SOURCE_TABLES),
-                           asdict(options) | {"stage_logic": STAGE_LOGIC} | more)
-    return StageStore(spark, shared_dir(spark, "cinerank", "campaign", fp))
+    checkpoint location, named by their fingerprint."""
+    return StageStore(spark, shared_dir(spark, "cinerank", "campaign",
+                                        campaign_fingerprint(spark, data_dir, options, **more)))
 
 
 def build_campaign(spark: SparkSession, data_dir: str, output_path: str | None = None,
@@ -475,25 +480,34 @@ NAMED_TABLES = {
 }
 
 
+#: Marks the tables that :func:`campaign_tables` made and may point elsewhere.
+TABLE_COMMENT = "Campaign result"
+
+
 def campaign_tables(spark: SparkSession, data_dir: str, database: str = "default") -> DataFrame:
     """Run the campaign and leave its results as tables of ``database`` that SQL
     can query by name; returns ``(table_name, rows, customers)``, one row per table.
 
-    The tables point at the stored stages, so nothing is written twice, and a new
-    run points them at its own stages.
+    The campaign's stages are stored in the database's own folder, in one named by a
+    fingerprint of the input, and the tables point there; a new run points them at its
+    own stages.  A table of the same name that isn't a campaign result is an error.
     """
-    options = CampaignOptions()
-    store = stage_store(spark, data_dir, options)
-    run = Campaign(RentalTables(spark, data_dir), options, stage=store.stage)
+    home = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+    store = StageStore(spark, f"{home}/campaign_{campaign_fingerprint(spark, data_dir, CampaignOptions())}")
+    run = Campaign(RentalTables(spark, data_dir), CampaignOptions(), stage=store.stage)
+    known = {t.name: t.description for t in spark.catalog.listTables(database) if not t.isTemporary}
+    foreign = sorted(name for name in NAMED_TABLES if known.get(name, TABLE_COMMENT) != TABLE_COMMENT)
+    if foreign:
+        raise ValueError(f"{database} has other tables named {', '.join(foreign)}")
     sizes = []
     for name, stage in NAMED_TABLES.items():
         getattr(run, stage)
         table, path = f"{database}.{name}", store.path(stage)
-        if spark.catalog.tableExists(table):
+        if name in known:
             spark.sql(f"ALTER TABLE {table} SET LOCATION :path", args={"path": path})
             spark.catalog.refreshTable(table)
         else:
-            spark.catalog.createTable(table, path=path, source="parquet")
+            spark.catalog.createTable(table, path=path, source="parquet", description=TABLE_COMMENT)
         rows = spark.table(table)
         customers = F.count_distinct("customer_id") if "customer_id" in rows.columns else F.lit(None).cast("bigint")
         sizes.append(rows.agg(F.count(F.lit(1)).alias("rows"), customers.alias("customers"))

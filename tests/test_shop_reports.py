@@ -78,14 +78,28 @@ def test_missing_column_is_an_error(spark, folder, tmp_path):
         analytics.overdue_rentals(spark, str(tmp_path)).count()
 
 
-def test_campaign_tables_can_be_queried_by_name(spark, folder):
-    spark.sql("CREATE DATABASE IF NOT EXISTS shop_test")
+def test_campaign_tables_can_be_queried_by_name(spark, folder, tmp_path):
+    spark.sql(f"CREATE DATABASE shop_test LOCATION '{tmp_path}/shop_test'")
     first = {r.table_name: (r.rows, r.customers) for r in campaign.campaign_tables(spark, folder, "shop_test").collect()}
     assert len(first) == 13 and first["actor_film_counts"][1] is None
     plain = campaign.campaign_plan(spark, folder)
     assert sorted(spark.table("shop_test.final_output").collect()) == sorted(plain.collect())
     again = {r.table_name: (r.rows, r.customers) for r in campaign.campaign_tables(spark, folder, "shop_test").collect()}
     assert again == first
+    # The tables live with their database, not in the scratch folder.
+    assert all(f.startswith(f"file://{tmp_path}/shop_test/") for f in spark.table("shop_test.top_actors").inputFiles())
+    spark.sql("CREATE DATABASE shop_other LOCATION '{0}/shop_other'".format(tmp_path))
+    spark.sql("CREATE TABLE shop_other.top_actors (mine INT) USING parquet")
+    with pytest.raises(ValueError, match="top_actors"):
+        campaign.campaign_tables(spark, folder, "shop_other")
+
+
+def test_published_table_is_replaced_and_previewed(spark, folder, tmp_path):
+    genres = sorted(campaign.top_genres(spark, folder).collect())
+    for _ in range(2):
+        assert sorted(campaign.publish_top_genres(spark, folder, str(tmp_path / "top")).collect()) == genres
+    assert [tuple(r) for r in campaign.preview_top_genres(spark, folder).collect()] == [
+        (1, "Action", 3, 1), (1, "Comedy", 1, 2), (2, "Comedy", 2, 1), (2, "Action", 2, 2)]
 
 
 def test_stopped_campaign_resumes_after_its_last_table(spark, folder, tmp_path):
