@@ -14,6 +14,8 @@ import json
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -119,7 +121,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def latest_version(self) -> int | None:
-        return max(self.versions(), default=None)
+        return self._newest(lambda v: True)
 
     def read(self, version: int | None = None) -> DataFrame | None:
         v = self.latest_version() if version is None else version
@@ -127,19 +129,22 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(f"{self.root}/v={v}")
 
+    def _numbers(self) -> list[int]:
+        return sorted(int(name[2:]) for name in list_names(self.spark, self.root) if name.startswith("v="))
+
+    def _newest(self, wanted: Callable[[int], bool]) -> int | None:
+        return next((v for v in reversed(self._numbers())
+                     if wanted(v) and is_complete(self.spark, f"{self.root}/v={v}")), None)
+
     def versions(self) -> list[int]:
         """Committed version numbers, ascending."""
-        out = []
-        for name in list_names(self.spark, self.root):
-            if name.startswith("v=") and is_complete(self.spark, f"{self.root}/{name}"):
-                out.append(int(name[2:]))
-        return sorted(out)
+        return [v for v in self._numbers() if is_complete(self.spark, f"{self.root}/v={v}")]
 
     def read_before(self, version: int) -> DataFrame | None:
         """The latest committed state older than ``version``: the input of
         a batch that writes ``version``, the same on a replay."""
-        older = [v for v in self.versions() if v < version]
-        return self.read(older[-1]) if older else None
+        older = self._newest(lambda v: v < version)
+        return None if older is None else self.read(older)
 
     def commit(self, df: DataFrame, version: int | None = None) -> DataFrame:
         if version is None:
@@ -148,3 +153,84 @@ class VersionedTable:
         path = f"{self.root}/v={version}"
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+
+class BucketTable:
+    """A stored table cut into buckets by ``key``; an update rewrites only those it touches.
+
+    ``root/rows/v=<n>/bucket=<k>`` holds a bucket as update ``n`` left it.  The small table
+    ``root/places`` says, for every update, where each bucket's current rows are; it is written
+    last, so an interrupted update changes nothing, and repeating an update number gives the same
+    table again.  The first update fixes the number of buckets: choose it so that one
+    is a few tasks' work.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str | StructType, key: str, buckets: int = 32):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.key = key
+        self.buckets = buckets
+        self.places = VersionedTable(spark, f"{self.root}/places")
+        self._written: set[tuple[int, int]] = set()
+
+    def _places(self, before: int | None = None) -> dict[int, int | None]:
+        """The version that holds each bucket (None: it is empty)."""
+        known = self.places.read() if before is None else self.places.read_before(before)
+        return dict.fromkeys(range(self.buckets)) if known is None else {r.bucket: r.version for r in known.collect()}
+
+    def _path(self, version: int, bucket: int) -> str:
+        return f"{self.root}/rows/v={version}/bucket={bucket}"
+
+    def _rows(self, places: dict[int, int | None]) -> DataFrame:
+        paths = [self._path(v, k) for k, v in places.items() if v is not None]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+
+    def _touched(self, changes: DataFrame, places: dict) -> dict[int, int | None]:
+        found = changes.select(self._bucket(len(places)).alias("bucket")).distinct().collect()
+        return {r.bucket: places[r.bucket] for r in found}
+
+    def _bucket(self, n: int):
+        return F.pmod(F.xxhash64(self.key), F.lit(n)).cast("int")
+
+    def read(self) -> DataFrame:
+        return self._rows(self._places())
+
+    def around(self, changes: DataFrame, before: int) -> DataFrame:
+        """The rows, as they were before update ``before``, of all buckets that ``changes`` touch."""
+        return self._rows(self._touched(changes, self._places(before)))
+
+    def update(self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], version: int) -> None:
+        """Replace the buckets that ``changes`` touch by ``merge(their rows)``."""
+        before = self._places(version)
+        touched = self._touched(changes, before)
+        after = dict(before)
+        if touched:
+            columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema]
+            (merge(self._rows(touched)).select(*columns, self._bucket(len(before)).alias("bucket"))
+             .hint("rebalance", F.col("bucket")).write.mode("overwrite").partitionBy("bucket")
+             .parquet(f"{self.root}/rows/v={version}"))
+            filled = set(list_names(self.spark, f"{self.root}/rows/v={version}"))
+            after |= {k: version if f"bucket={k}" in filled else None for k in touched}
+            self._written |= {(version, k) for k in touched if after[k] == version}
+        self.places.commit(self.spark.createDataFrame(list(after.items()), "bucket int, version bigint").coalesce(1),
+                           version)
+        self._drop_replaced({(v, k) for places in (before, after) for k, v in places.items()})
+
+    def add(self, changes: DataFrame, amounts: list[str], version: int) -> None:
+        """Add ``changes`` to the ``amounts`` of rows that agree in all other columns; rows left
+        with nothing go."""
+        self.update(changes, lambda old: summed(old.unionByName(changes), amounts), version)
+
+    def _drop_replaced(self, needed: set[tuple[int | None, int]]) -> None:
+        """Remove buckets that this object wrote and that neither the current nor the last state needs."""
+        for version, bucket in self._written - needed:
+            fs, path = _fs_and_path(self.spark, self._path(version, bucket))
+            fs.delete(path, True)
+        self._written &= needed
+
+
+def summed(rows: DataFrame, amounts: list[str]) -> DataFrame:
+    """The sums of ``amounts`` over rows that agree in all other columns, without those where all are zero."""
+    return (rows.groupBy(*[c for c in rows.columns if c not in amounts]).agg(*[F.sum(a).alias(a) for a in amounts])
+            .where(" OR ".join(f"{a} != 0" for a in amounts)))
