@@ -29,7 +29,7 @@ from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.functions.text import register_title, render, title_case
@@ -706,25 +706,25 @@ REASONS = ("single_genre", "null_first_genre", "no_genre_suggestion", "no_actor_
 def eligibility(c: Campaign) -> DataFrame:
     """customer_id, in_campaign, reasons: why each customer with a current
     rental does or does not reach the campaign table."""
-    genres = c.top_genres.groupBy("customer_id").agg(
-        F.max((F.col("genre_rank") == 2).cast("int")).alias("_has_second"),
-        F.max(((F.col("genre_rank") == 1) & F.col("movie_genre").isNull()).cast("int"))
-        .alias("_null_first"))
-    offered = c.genre_recommendations.select("customer_id").distinct().withColumn("_genre_recs", F.lit(1))
-    actor = c.actor_recommendations.select("customer_id").distinct().withColumn("_actor_recs", F.lit(1))
-    mailed = c.campaign_output.select("customer_id").distinct().withColumn("_mailed", F.lit(True))
-    base = (c.rental_current.select("customer_id").distinct()
-            .join(genres, "customer_id", "left").join(offered, "customer_id", "left")
-            .join(actor, "customer_id", "left").join(mailed, "customer_id", "left"))
-    checks = [
-        ("single_genre", F.coalesce("_has_second", F.lit(0)) == 0),
-        ("null_first_genre", F.coalesce("_null_first", F.lit(0)) == 1),
-        ("no_genre_suggestion", F.col("_genre_recs").isNull()),
-        ("no_actor_suggestion", F.col("_actor_recs").isNull()),
-    ]
+    marks = ("rents", "second_genre", "null_first", "genre_offer", "actor_offer", "mailed")
+
+    def marked(rows: DataFrame, **found: Column) -> DataFrame:
+        return rows.select("customer_id", *[found.get(m, F.lit(False)).alias(m) for m in marks])
+
+    yes = F.lit(True)
+    # One grouping instead of joins: no table of customers is ever sent to every executor.
+    rows = reduce(DataFrame.unionByName, [
+        marked(c.rental_current, rents=yes),
+        marked(c.top_genres, second_genre=F.col("genre_rank") == 2,
+               null_first=(F.col("genre_rank") == 1) & F.col("movie_genre").isNull()),
+        marked(c.genre_recommendations, genre_offer=yes), marked(c.actor_recommendations, actor_offer=yes),
+        marked(c.campaign_output, mailed=yes)])
+    base = rows.groupBy("customer_id").agg(*[F.bool_or(m).alias(m) for m in marks]).where("rents")
+    checks = [("single_genre", ~F.col("second_genre")), ("null_first_genre", F.col("null_first")),
+              ("no_genre_suggestion", ~F.col("genre_offer")), ("no_actor_suggestion", ~F.col("actor_offer"))]
     reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]),
                        lambda x: x.isNotNull())
-    return base.select("customer_id", F.coalesce("_mailed", F.lit(False)).alias("in_campaign"),
+    return base.select("customer_id", F.col("mailed").alias("in_campaign"),
                        reasons.alias("reasons"))
 
 
