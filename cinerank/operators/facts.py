@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinerank.sources.store import small_side
+
 
 def film_genres(film: DataFrame, film_category: DataFrame, category: DataFrame) -> DataFrame:
     """film_id, title, movie_genre: one row per film and genre row.
@@ -45,6 +47,44 @@ def film_cast(film: DataFrame, film_actor: DataFrame, actor: DataFrame) -> DataF
             .select("film_id", "title", "actor_id", "first_name", "last_name"))
 
 
+#: Rentals whose customers one task counts per actor.
+TASK_RENTALS = 150_000
+
+
+def by_cast_member(customer_films: DataFrame, film: str, cast: DataFrame, how: str, rentals: int) -> DataFrame:
+    """customer_id, rentals, latest_rental_date, actor_id: rows of ``customer_films`` for every
+    ``(film_id, actor_id)`` row of ``cast`` with the id in their column ``film``.
+
+    A film's cast travels as one list.  It is unfolded only where all films of a customer have come
+    together, so one row per customer and film is shuffled instead of one per cast member, and counts
+    per customer and actor need no further shuffle.  ``rentals``, about the size of the log, sets the
+    number of tasks, so that the counts one task holds don't grow with the log.
+    """
+    lists = cast.groupBy(F.col("film_id").alias("cast_film_id")).agg(
+        F.collect_list(F.struct("actor_id")).alias("cast"))  # the struct keeps null ids
+    return (customer_films.join(lists, F.col(film) == F.col("cast_film_id"), how)
+            .select("customer_id", "rentals", "latest_rental_date", F.col("cast.actor_id").alias("cast"))
+            .repartition(1 + rentals // TASK_RENTALS, "customer_id")
+            .select("customer_id", "rentals", "latest_rental_date", F.explode_outer("cast").alias("actor_id")))
+
+
+def actor_counts(customer_films: DataFrame, film: DataFrame, film_actor: DataFrame, actor: DataFrame,
+                 rentals: int) -> DataFrame:
+    """customer_id, actor_id, first_name, last_name, total_rent, latest_rental_date: the
+    rentals of each customer per actor of :func:`film_cast`; those without a known actor form a
+    group.  Names are added to the finished counts."""
+    names = actor.groupBy(F.col("actor_id").alias("known_actor"), "first_name", "last_name").agg(
+        F.count(F.lit(1)).alias("copies"))
+    ids = names.select("known_actor").distinct().withColumn("first_name", F.lit("")).withColumn("last_name", F.lit(""))
+    cast = film_cast(film, film_actor, ids.withColumnRenamed("known_actor", "actor_id"))
+    counts = (by_cast_member(customer_films, "film_id", cast, "left", rentals).groupBy("customer_id", "actor_id")
+              .agg(F.sum("rentals").alias("n"), F.max("latest_rental_date").alias("latest_rental_date")))
+    return (counts.join(small_side(names), F.col("actor_id") == F.col("known_actor"), "left")
+            .select("customer_id", "actor_id", "first_name", "last_name",
+                    (F.col("n") * F.coalesce("copies", F.lit(1))).cast("bigint").alias("total_rent"),
+                    "latest_rental_date"))
+
+
 def copy_labels(inventory: DataFrame, film_dim: DataFrame) -> DataFrame:
     """Attach a film-level dimension to every copy: inventory_id plus the
     dimension's columns, null when the copy names an unknown film."""

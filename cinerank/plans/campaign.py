@@ -36,7 +36,7 @@ from cinerank.functions.text import register_title, render, title_case
 from cinerank.operators.compare import (descending_percent_rank, floor_mean,
                                         share_percent, top_percent)
 from cinerank.operators.current import current_rentals
-from cinerank.operators.facts import (customer_film_rentals, film_cast, film_genres,
+from cinerank.operators.facts import (actor_counts, customer_film_rentals, film_cast, film_genres,
                                       rental_actor_facts, rental_genre_facts)
 from cinerank.operators.present import pivot_slots
 from cinerank.operators.ranking import top_k_dense
@@ -113,6 +113,11 @@ class Campaign:
             return self._stage("rental_current", lambda: self._current)
         return self._stage("rental_current", lambda: current_rentals(self.tables.rental))
 
+    @cached_property
+    def log_size(self) -> int:
+        """Rows of the log, or of the current rentals given instead."""
+        return (self.tables.rental if self._current is None else self.rental_current).count()
+
     @cached_property
     def film_genres(self) -> DataFrame:
         t = self.tables
@@ -273,15 +278,9 @@ class Campaign:
     def customer_actor_counts(self) -> DataFrame:
         """customer_id, actor_id, first_name, last_name, total_rent,
         latest_rental_date; null actor fields form a group."""
-        def build():
-            cast = self.film_cast.select(F.col("film_id").alias("fc_film_id"), "actor_id",
-                                         "first_name", "last_name")
-            return (self.customer_films
-                    .join(cast, F.col("film_id") == F.col("fc_film_id"), "left")
-                    .groupBy("customer_id", "actor_id", "first_name", "last_name")
-                    .agg(F.sum("rentals").cast("bigint").alias("total_rent"),
-                         F.max("latest_rental_date").alias("latest_rental_date")))
-        return self._stage("customer_actor_counts", build)
+        t = self.tables
+        return self._stage("customer_actor_counts", lambda: actor_counts(
+            self.customer_films, t.film, t.film_actor, t.actor, self.log_size))
 
     @cached_property
     def top_actors(self) -> DataFrame:
