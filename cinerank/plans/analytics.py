@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinerank.operators.current import current_rentals
-from cinerank.operators.facts import copy_labels, film_genres, label_rentals
+from cinerank.operators.facts import by_cast_member, copy_labels, film_genres, label_rentals
 from cinerank.operators.quality import hours_between
 from cinerank.operators.ranking import top_k_dense
 from cinerank.plans.campaign import Campaign, CampaignOptions, stage_store
@@ -97,10 +97,9 @@ def actor_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per actor: current rentals of films they appear in, and distinct renters."""
     c = _campaign(spark, data_dir)
     t = c.tables
-    cast = t.film_actor.select(F.col("film_id").alias("fa_film_id"), "actor_id").distinct()
-    per_customer = (c.customer_films
-                    .join(cast, F.col("copy_film_id") == F.col("fa_film_id"))
-                    .groupBy("actor_id", "customer_id").agg(F.sum("rentals").alias("_n")))
+    cast = t.film_actor.select("film_id", "actor_id").distinct()
+    per_customer = (by_cast_member(c.customer_films, "copy_film_id", cast, "inner", c.log_size)
+                    .groupBy("customer_id", "actor_id").agg(F.sum("rentals").alias("_n")))
     per_actor = per_customer.groupBy("actor_id").agg(
         F.sum("_n").cast("bigint").alias("rentals"), F.count(F.lit(1)).alias("renters"))
     return (t.actor.select("actor_id", "first_name", "last_name")
