@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinerank.sources.store import small_side
 
 #: An ordering: column names, each with whether it descends.
 Order = Sequence[tuple[str, bool]]
@@ -38,38 +39,44 @@ def rank_in_groups(items: DataFrame, group: str, order: Order, rank_col: str) ->
 def recommend_unseen(seeds: DataFrame, items: DataFrame, exclusions: DataFrame, *,
                      group: str, user: str, item: str, order: Order,
                      k: int, budget: Column, rank_partition: Sequence[str],
-                     rank_col: str, chunk: int = 16) -> DataFrame:
+                     rank_col: str) -> DataFrame:
     """For every seed row (a user asking for items of one group), the items of
     that group the user is not excluded from, dense-ranked within
     ``rank_partition`` under ``order``; ranks 1..k are kept, ties included.
 
     Pairing every seed with every item of its group would emit all pairs of
-    a group.  Instead the items are dense-ranked once per group in the final
-    order.  A seed whose exclusions hit at most ``budget`` items can lose at
-    most ``budget`` positions, so only positions up to ``k + budget`` (capped
-    at the group's depth) can reach its top k.  That prefix is fetched with
-    an equi-join on (group, position // chunk), the bucketed form of a range
-    join, so the number of candidate rows is linear in the seeds and their
-    budgets.  The anti join and the final rank then run on the pruned
-    candidates and give exactly the ranks of the unpruned computation.
+    a group.  Instead the items are dense-ranked once per group, and a seed
+    only asks for positions.  A position is gone for a user who is excluded from
+    all its items; the first k that are left follow from the numbers of those
+    that are gone.  Items meet the seeds last, so many items that tie for a
+    position cost nothing before they are returned.  A seed whose exclusions hit
+    at most ``budget`` items finds its top k within ``k + budget`` positions, so
+    exclusions further down are dropped early.
 
-    ``seeds`` must hold ``user`` and ``group``; ``items`` must hold ``group``,
-    ``item`` and the columns of ``order``; ``exclusions`` holds ``user`` and
+    ``seeds`` must hold ``user`` and ``group``; ``items`` must hold distinct rows of
+    ``group``, ``item`` and the columns of ``order``; ``exclusions`` holds ``user`` and
     ``item``.  Column names other than these must not clash.
     """
-    ranked = (rank_in_groups(items.where(F.col(group).isNotNull()), group, order, "_pos")
-              .withColumn("_chunk", F.floor((F.col("_pos") - 1) / chunk)))
-    depth = ranked.groupBy(group).agg(F.max("_pos").alias("_depth"))
-    asks = (seeds.where(F.col(group).isNotNull())
-            .join(depth, group)
-            .withColumn("_limit", F.least(F.lit(k) + budget, F.col("_depth")))
-            .withColumn("_chunk", F.explode(F.sequence(
-                F.lit(0).cast("bigint"), F.floor((F.col("_limit") - 1) / chunk))))
-            .drop("_depth"))
-    candidates = (asks.join(ranked, [group, "_chunk"])
-                  .where(F.col("_pos") <= F.col("_limit"))
-                  .drop("_chunk", "_pos", "_limit"))
-    unseen = candidates.join(exclusions.select(user, item), [user, item], "left_anti")
+    items = items.where(F.col(group).isNotNull())
+    ranked = rank_in_groups(items, group, order, "_pos")
+    seeds = seeds.where(F.col(group).isNotNull())
+    asks = seeds.groupBy(user, group).agg(F.max(F.lit(k) + budget).alias("_limit"))
+    places = ranked.select(group, item, "_pos", F.count(F.lit(1)).over(Window.partitionBy(group, "_pos")).alias("_size"))
+    seen = (exclusions.select(user, item).join(asks, user).join(small_side(places, items.count()), [group, item])
+            .where(F.col("_pos") <= F.col("_limit"))
+            .groupBy(user, group, "_pos").agg(F.collect_set(item).alias("_seen"), F.max("_size").alias("_size")))
+    # The n-th position gone has (_pos - n) positions left before it.
+    before = F.col("_pos") - F.row_number().over(Window.partitionBy(user, group).orderBy("_pos"))
+    gone = (seen.where(F.size("_seen") == F.col("_size")).select(user, group, before.alias("_before"))
+            .groupBy(user, group).agg(F.array(*[F.count_if(F.col("_before") < n) + n for n in range(1, k + 1)]).alias("_left")))
+    first = F.array(*[F.lit(n).cast("bigint") for n in range(1, k + 1)])
+    columns = [c for c, _ in order]
     final = Window.partitionBy(*rank_partition).orderBy(*_sorted(order))
-    return (unseen.withColumn(rank_col, F.dense_rank().over(final).cast("bigint"))
-            .where(F.col(rank_col) <= k))
+    wanted = (seeds.join(gone, [user, group], "left")
+              .withColumn("_pos", F.explode(F.coalesce("_left", first))).drop("_left")
+              .join(ranked.select(group, "_pos", *columns).distinct(), [group, "_pos"])
+              .withColumn(rank_col, F.dense_rank().over(final).cast("bigint"))
+              .where(F.col(rank_col) <= k).drop(*columns))
+    return (wanted.join(seen.select(user, group, "_pos", "_seen"), [user, group, "_pos"], "left")
+            .join(ranked, [group, "_pos"])
+            .where(F.col("_seen").isNull() | ~F.array_contains("_seen", F.col(item))).drop("_pos", "_seen"))
