@@ -137,6 +137,16 @@ def alike_pairs(lines):
         both = Counter(j for shingle in own for j in owners[shingle] if j < i)
         yield from ((j, i) for j, n in both.items() if n >= 0.8 * (len(own) + len(sets[j]) - n))
 
+def test_bands_are_compared_in_parts(spark):
+    lines = [f"line {i} of a made-up text about nothing" for i in range(40)]
+    whole = line_dedup.signatures(lines)[0]
+    parts = [line_dedup.signatures(lines, range(at, at + 9))[0] for at in (0, 9)]
+    assert (whole == np.concatenate(parts, axis=1)).all()
+    links = line_dedup.candidate_links(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string"))
+    # Nothing of the large table of keys is left to shuffle or to keep.
+    assert "Exchange" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 
 def test_thousands_of_template_lines_lose_no_link(spark):
     """Groups as all pairs give them, in one task and in blocks."""
