@@ -2,10 +2,12 @@
 
 import math
 import os
+import re
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cinerank.plans import approximate as AP
 from cinerank.plans import graphs as G
@@ -97,6 +99,14 @@ def test_pagerank(spark, folder, duck):
     assert max(abs(got[f] - r[idx[("f", f)]]) for f in fs) < 1e-9
 
 
+def test_pagerank_keeps_edges_in_place(spark):
+    edges = spark.createDataFrame([(c, f) for c in range(8) for f in range(4) if (c + f) % 3], "c long, f long")
+    ranks = G.bipartite_pagerank(edges, "c", "f")
+    assert abs(ranks.agg(F.sum("score")).first()[0] - 1) < 1e-6
+    plan = ranks._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"Exchange hashpartitioning\((\w+)", plan)) == {"a"}  # dealt out once, by left node
+
+
 def test_distinct_estimates(spark, folder, duck):
     exact = dict(duck.sql(CURRENT + "SELECT i.film_id, count(DISTINCT customer_id) FROM cur r JOIN inventory i "
                           "USING (inventory_id) JOIN film f ON f.film_id = i.film_id GROUP BY 1").fetchall())
