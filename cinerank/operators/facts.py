@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.sources.store import small_side
+from cinerank.sources.store import BROADCAST_ROWS, small_side
 
 
 def film_genres(film: DataFrame, film_category: DataFrame, category: DataFrame) -> DataFrame:
@@ -57,15 +57,22 @@ def by_cast_member(customer_films: DataFrame, film: str, cast: DataFrame, how: s
 
     A film's cast travels as one list.  It is unfolded only where all films of a customer have come
     together, so one row per customer and film is shuffled instead of one per cast member, and counts
-    per customer and actor need no further shuffle.  ``rentals``, about the size of the log, sets the
-    number of tasks, so that the counts one task holds don't grow with the log.
+    per customer and actor need no further shuffle.  Lists of a catalogue small enough to be sent to
+    every executor join there, and others before, by film.  ``rentals``, about the size of the log, sets
+    the number of tasks, so that the counts one task holds don't grow with the log.
     """
     lists = cast.groupBy(F.col("film_id").alias("cast_film_id")).agg(
         F.collect_list(F.struct("actor_id")).alias("cast"))  # the struct keeps null ids
-    return (customer_films.join(lists, F.col(film) == F.col("cast_film_id"), how)
-            .select("customer_id", "rentals", "latest_rental_date", F.col("cast.actor_id").alias("cast"))
-            .repartition(1 + rentals // TASK_RENTALS, "customer_id")
-            .select("customer_id", "rentals", "latest_rental_date", F.explode_outer("cast").alias("actor_id")))
+    rows = customer_films.select("customer_id", film, "rentals", "latest_rental_date")
+    members = cast.count() // 2  # an id in a list takes less than half of a row
+    tasks = 1 + rentals // TASK_RENTALS
+    if members <= BROADCAST_ROWS:
+        rows = rows.repartition(tasks, "customer_id")
+    rows = (rows.join(small_side(lists, members), F.col(film) == F.col("cast_film_id"), how)
+            .select("customer_id", "rentals", "latest_rental_date", F.col("cast.actor_id").alias("cast")))
+    if members > BROADCAST_ROWS:
+        rows = rows.repartition(tasks, "customer_id")
+    return rows.select("customer_id", "rentals", "latest_rental_date", F.explode_outer("cast").alias("actor_id"))
 
 
 def actor_counts(customer_films: DataFrame, film: DataFrame, film_actor: DataFrame, actor: DataFrame,
@@ -137,6 +144,7 @@ def customer_film_rentals(current: DataFrame, inventory: DataFrame, film: DataFr
     labels = (inventory.select("inventory_id", F.col("film_id").alias("copy_film_id"))
               .join(known, F.col("copy_film_id") == F.col("known_film_id"), "left")
               .withColumnRenamed("known_film_id", "film_id"))
+    labels = small_side(labels, inventory.count())  # two ids per copy
     return (label_rentals(current, labels, ["customer_id", "copy_film_id", "film_id",
                                              "rental_date", "return_date"])
             .groupBy("customer_id", "copy_film_id", "film_id")

@@ -2,7 +2,7 @@
 
 import re
 
-from cinerank.operators.facts import actor_counts
+from cinerank.operators.facts import actor_counts, customer_film_rentals
 
 
 def plan(rows) -> str:
@@ -23,3 +23,19 @@ def test_cast_is_unfolded_after_a_customers_films_met(spark):
         (2, None, None, None, 3, 2)}
     unfolded = plan(found).split("Generate explode", 1)
     assert len(unfolded) == 2 and not re.search(r"Exchange hashpartitioning\(customer_id", unfolded[0])
+
+
+def test_copies_go_to_the_log(spark):
+    log = spark.createDataFrame([(1, 5, 3, None), (1, 5, 4, 4), (2, 6, 9, None), (2, None, 1, 2)],
+                                "customer_id long, inventory_id long, rental_date long, return_date long")
+    copies = spark.createDataFrame([(5, 10), (6, 77)], "inventory_id long, film_id long")
+    film = spark.createDataFrame([(10,)], "film_id long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        found = customer_film_rentals(log, copies, film)
+        assert {tuple(r) for r in found.collect()} == {
+            (1, 10, 10, 2, 3, 4, 1), (2, 77, None, 1, 9, 9, 0), (2, None, None, 1, 1, 1, 1)}
+        assert "Exchange hashpartitioning(inventory_id" not in plan(found)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
