@@ -7,7 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinerank.sources.store import small_side
+from cinerank.session import fresh_dir
+from cinerank.sources.store import BROADCAST_ROWS, publish
+
+#: First places of each group that most seeds stay within.
+NEAR_PLACES = 1_000
 
 #: An ordering: column names, each with whether it descends.
 Order = Sequence[tuple[str, bool]]
@@ -36,10 +40,27 @@ def rank_in_groups(items: DataFrame, group: str, order: Order, rank_col: str) ->
             .withColumn(rank_col, F.col(rank_col) + F.col("_before")).drop("_g", "_v", "_before"))
 
 
+def _excluded_places(asked: DataFrame, places: DataFrame, on: list[str], rows: int, most: int) -> DataFrame:
+    """``asked`` with the places of its items, up to its ``_limit``.
+
+    ``places``, with about ``rows`` rows, is sent to every executor if it has at most ``most``.  Otherwise
+    its first places are, if these are few enough, and only seeds with a higher limit need a shuffle.
+    """
+    within = F.col("_pos") <= F.col("_limit")
+    near = places.where(F.col("_pos") <= NEAR_PLACES)
+    if rows <= most:
+        return asked.join(F.broadcast(places), on).where(within)
+    if near.count() > most:
+        return asked.join(places, on).where(within)
+    far = F.col("_limit") > NEAR_PLACES
+    return (asked.where(~far).join(F.broadcast(near), on).where(within)
+            .unionByName(asked.where(far).join(places, on).where(within)))
+
+
 def recommend_unseen(seeds: DataFrame, items: DataFrame, exclusions: DataFrame, *,
                      group: str, user: str, item: str, order: Order,
                      k: int, budget: Column, rank_partition: Sequence[str],
-                     rank_col: str) -> DataFrame:
+                     rank_col: str, most: int = BROADCAST_ROWS) -> DataFrame:
     """For every seed row (a user asking for items of one group), the items of
     that group the user is not excluded from, dense-ranked within
     ``rank_partition`` under ``order``; ranks 1..k are kept, ties included.
@@ -51,19 +72,21 @@ def recommend_unseen(seeds: DataFrame, items: DataFrame, exclusions: DataFrame,
     that are gone.  Items meet the seeds last, so many items that tie for a
     position cost nothing before they are returned.  A seed whose exclusions hit
     at most ``budget`` items finds its top k within ``k + budget`` positions, so
-    exclusions further down are dropped early.
+    exclusions further down are dropped early.  More than ``most`` items are ranked
+    once and stored.
 
     ``seeds`` must hold ``user`` and ``group``; ``items`` must hold distinct rows of
     ``group``, ``item`` and the columns of ``order``; ``exclusions`` holds ``user`` and
     ``item``.  Column names other than these must not clash.
     """
     items = items.where(F.col(group).isNotNull())
-    ranked = rank_in_groups(items, group, order, "_pos")
+    ranked, count = rank_in_groups(items, group, order, "_pos"), items.count()
+    if count > most:
+        ranked = publish(ranked, fresh_dir(items.sparkSession, "places"))
     seeds = seeds.where(F.col(group).isNotNull())
     asks = seeds.groupBy(user, group).agg(F.max(F.lit(k) + budget).alias("_limit"))
     places = ranked.select(group, item, "_pos", F.count(F.lit(1)).over(Window.partitionBy(group, "_pos")).alias("_size"))
-    seen = (exclusions.select(user, item).join(asks, user).join(small_side(places, items.count()), [group, item])
-            .where(F.col("_pos") <= F.col("_limit"))
+    seen = (_excluded_places(exclusions.select(user, item).join(asks, user), places, [group, item], count, most)
             .groupBy(user, group, "_pos").agg(F.collect_set(item).alias("_seen"), F.max("_size").alias("_size")))
     # The n-th position gone has (_pos - n) positions left before it.
     before = F.col("_pos") - F.row_number().over(Window.partitionBy(user, group).orderBy("_pos"))
