@@ -28,3 +28,9 @@ def test_shuffle_files_go_with_the_finished_table(spark, tmp_path):
     assert not left
     assert settings == {key: spark.conf.get(key, None) for key in WRITE_SETTINGS}
     assert [t.agg(F.sum("n")).first()[0] for t in tables] == [1000] * 3
+
+
+def test_stages_are_packed_tightly(spark, tmp_path):
+    StageStore(spark, str(tmp_path)).stage("numbers", lambda: spark.range(100))
+    files = list((tmp_path / "numbers").glob("*.parquet"))
+    assert files and all(".zstd." in f.name for f in files)
